@@ -83,9 +83,12 @@ def build_adjacency(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per titled page: all link lists of its records concatenated.
 
     Pages whose records have no links get ``[]``; repeats and self-links are
-    kept.  Element order is not defined.
+    kept.  The merged list is sorted, so the result does not depend on the
+    order in which records reach the aggregate.
     """
-    return records.groupBy(*by, "node").agg(F.flatten(F.collect_list("links")).alias("links"))
+    return records.groupBy(*by, "node").agg(
+        F.sort_array(F.flatten(F.collect_list("links"))).alias("links")
+    )
 
 
 def titled_pages(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -101,6 +101,9 @@ def rank_parsed(
     """
     check_damping(damping)
     check_iterations(iterations)
+    carry = list(carry)
+    if isinstance(iterations, str) and iterations not in carry:
+        carry.append(iterations)
     graph = prepare_graph(dump.edges(), dump.by, **graph_options)
     seeded = initial_ranks(dump, runs)
     initial = cut_lineage(engine_state(graph, seeded, carry=carry, keys=keys))

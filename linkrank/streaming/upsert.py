@@ -49,7 +49,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str, merged_ids: s
         current = spark.read.parquet(table).join(touched, ["dump_name", "bucket"], "left_semi")
         fresh = current.select("dump_name", "bucket", "node", "links").unionByName(
             fresh.select("dump_name", "bucket", "node", "links")
-        ).groupBy("dump_name", "bucket", "node").agg(F.flatten(F.collect_list("links")).alias("links"))
+        ).groupBy("dump_name", "bucket", "node").agg(F.sort_array(F.flatten(F.collect_list("links"))).alias("links"))
     # Stored first: the touched buckets are read from the table they replace.
     fresh = cut_lineage(fresh.select("node", "links", "dump_name", "bucket"))
     fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
