@@ -278,7 +278,7 @@ def init_ranks(adjacency: DataFrame, n_nodes: DataFrame, by: Sequence[str] = ())
         n = n_nodes.first()[0]
         joined = adjacency.withColumn("n_nodes", F.lit(n).cast("long"))
     return joined.where(F.col("n_nodes") > 0).select(
-        *by, "node", (F.lit(1.0) / F.col("n_nodes")).alias("rank"), "links"
+        *by, "node", F.try_divide(F.lit(1.0), F.col("n_nodes")).alias("rank"), "links"
     )
 
 

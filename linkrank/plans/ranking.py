@@ -76,7 +76,7 @@ def initial_ranks(dump: ParsedDump, runs: DataFrame | None = None) -> DataFrame:
     else:
         n = dump.n_nodes().first()[0]
         seeded = pages.withColumn("n_nodes", F.lit(n).cast("long"))
-    seeded = seeded.select(*by, "node", (F.lit(1.0) / F.col("n_nodes")).alias("rank"))
+    seeded = seeded.select(*by, "node", F.try_divide(F.lit(1.0), F.col("n_nodes")).alias("rank"))
     if runs is not None:
         seeded = join_small(seeded, runs, by)
     return seeded
