@@ -38,6 +38,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,7 +123,19 @@ def prepare_graph(
         F.col("out_degree"),
         F.coalesce(F.col("n_buckets"), F.lit(1)).alias("n_buckets"),
     )
-    return RankGraph(by=by, edges=cut_lineage(salted), sources=cut_lineage(sources))
+    return RankGraph(by=by, edges=_keep_partitioned(salted), sources=cut_lineage(sources))
+
+
+def _keep_partitioned(edges: DataFrame) -> DataFrame:
+    """Persist the hash-partitioned edges so that every step reuses the layout.
+
+    A checkpointed table forgets its partitioning and would be shuffled again
+    in each step; a persisted one keeps it, so only the rank side moves.  Its
+    input is a checkpoint, so a lost block is rebuilt from there.
+    """
+    kept = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
 
 
 def engine_state(graph: RankGraph, ranks: DataFrame, carry: Sequence[str] = (),

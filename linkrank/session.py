@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,4 +48,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     the next step starts from a scan instead of growing with the step count.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint runs the plan's last stage again unless its output
+    # is held; hold it only while the checkpoint is written.
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = held.checkpoint(eager=True)
+    held.unpersist()
+    return stored
