@@ -163,7 +163,9 @@ def counted_unranked_names(parsed: DataFrame, by: Sequence[str] = ()) -> DataFra
 def untitled_line_report(lines: DataFrame) -> DataFrame:
     """Lines that give no page, with the reason and the links they still add to N.
 
-    ``lines`` are distinct lines with their raw (possibly null) ``value``.
+    ``lines`` are the loaded rows with their raw (possibly null) ``value``.
+    The report is built row by row first and copies of a line (equal in every
+    column) are removed from the few report rows, not from the whole dump.
     Reasons: ``null``; ``blank`` (empty or only characters up to U+0020);
     ``title_variant`` (a ``<title`` in any letter case, but no exact title
     element); ``no_title``.
@@ -182,21 +184,21 @@ def untitled_line_report(lines: DataFrame) -> DataFrame:
         "line_no",
         reason.alias("reason"),
         F.size(line_links(F.coalesce(value, F.lit("")))).alias("links"),
-    )
+    ).dropDuplicates(["line_id"])
 
 
 def redelivered_lines(lines: DataFrame) -> DataFrame:
     """``line_id`` values delivered more than once, with copy count and agreement.
 
-    Copies agree when all their columns are equal, nulls equal to nulls.
+    Copies agree when all their columns are equal, nulls equal to nulls.  Each
+    row is reduced to a SHA-256 fingerprint of all its columns before the
+    shuffle, so only ids and digests move, never the line texts.
     """
-    cols = [c for c in lines.columns]
+    fingerprint = F.sha2(F.to_json(F.struct(*lines.columns)), 256)
     return (
-        lines.groupBy("line_id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.struct(*cols)).alias("_variants"),
-        )
+        lines.select("line_id", fingerprint.alias("_fp"))
+        .groupBy("line_id")
+        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("_fp").alias("_variants"))
         .where(F.col("copies") >= 2)
         .select("line_id", "copies", (F.col("_variants") == 1).alias("identical"))
     )
