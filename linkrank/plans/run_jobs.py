@@ -97,10 +97,12 @@ def _runs(spark: SparkSession, tables_dir: str, status: str) -> DataFrame:
     return read_table(spark, tables_dir, "rank_runs").where(F.col("status") == status)
 
 
-def rank_queued_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rank_queued_runs(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Every queued run on its dump with its own damping, steps and row limit.
 
-    Returns ``run_id, position, node, rank``; ``top_k`` keeps positions up to it.
+    Returns ``run_id, position, node, rank``; ``top_k`` keeps positions up to
+    it.  Each run's ranking is also written as its own folder
+    ``<output>/run_id=<id>/`` (Parquet, ``position, node, rank``).
     """
     runs = _runs(spark, tables_dir, "queued").select(
         "run_id", "dump_name", "damping", "iterations", "top_k"
@@ -117,7 +119,9 @@ def rank_queued_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         keys=["run_id"],
         carry=["damping"],
     )
-    return _positions_per_run(run.final, runs)
+    ranking = _positions_per_run(run.final, runs)
+    ranking.write.mode("errorifexists").partitionBy("run_id").parquet(output or scratch_path(spark, "run-rankings"))
+    return ranking
 
 
 def _positions_per_run(final: DataFrame, runs: DataFrame) -> DataFrame:
