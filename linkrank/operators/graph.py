@@ -19,19 +19,22 @@ def parse_lines(lines: DataFrame, by: Sequence[str] = (), dedupe: bool = True) -
     """Every line's titles and links: ``by..., line_id, titles, links``.
 
     The regular expressions run once per line, and the prose is dropped, so
-    what follows (the copy removal and every count) moves only names.  With
-    ``dedupe`` the copies of a ``line_id`` collapse into one row; lines with
-    neither a title nor a link carry nothing and are left out.
+    what follows (the copy removal and every count) moves only names.  A line
+    without ``<title>`` and without ``[[`` cannot hold either, so it is
+    skipped by a plain substring test before any regular expression runs.
+    With ``dedupe`` the copies of a line (equal in every column, so equal
+    once parsed) collapse into one row through a hash aggregate.
     """
     by = list(by)
-    parsed = lines.select(
+    value = F.coalesce(F.col("value"), F.lit(""))
+    parsed = lines.where(value.contains("<title>") | value.contains("[[")).select(
         *by,
         "line_id",
-        all_titles(F.coalesce(F.col("value"), F.lit(""))).alias("titles"),
-        line_links(F.coalesce(F.col("value"), F.lit(""))).alias("links"),
-    ).where((F.size("titles") > 0) | (F.size("links") > 0))
+        all_titles(value).alias("titles"),
+        line_links(value).alias("links"),
+    )
     if dedupe:
-        parsed = parsed.dropDuplicates([*by, "line_id"])
+        parsed = parsed.distinct()
     return parsed
 
 

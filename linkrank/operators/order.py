@@ -51,7 +51,11 @@ def with_positions(
     offsets = counts.select(
         "_part", *by, "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
-    out = join_small(numbered, offsets, ["_part", *by])
+    if by:
+        out = join_small(numbered, offsets, ["_part", *by])
+    else:
+        # one row per partition: bounded by the partition count
+        out = numbered.join(F.broadcast(offsets), ["_part"])
     out = out.withColumn(
         position, (F.col("_offset") + F.col("_index") - F.col("_first") + 1).cast("long")
     )

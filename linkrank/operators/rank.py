@@ -93,15 +93,14 @@ def prepare_graph(
     """Store a multiset of edges ``by..., src, dst`` in the form the steps use."""
     by = tuple(by)
     spark = edges.sparkSession
-    weighted = cut_lineage(
-        edges.groupBy(*by, "src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+    # Held only while the graph is built; its input is already stored.
+    weighted = edges.groupBy(*by, "src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
-    stats = cut_lineage(
-        weighted.groupBy(*by, "src").agg(
-            F.sum("mult").alias("out_degree"), F.count(F.lit(1)).alias("targets")
-        )
+    distinct_edges = weighted.count()
+    stats = weighted.groupBy(*by, "src").agg(
+        F.sum("mult").alias("out_degree"), F.count(F.lit(1)).alias("targets")
     )
-    distinct_edges = stats.agg(F.sum("targets")).first()[0] or 0
     threshold = max(int(min_split_targets), math.ceil(distinct_edges / max(1, max_split_sources)))
     # At most distinct_edges / threshold <= max_split_sources rows.
     split = stats.where(F.col("targets") > threshold).select(
@@ -123,7 +122,9 @@ def prepare_graph(
         F.col("out_degree"),
         F.coalesce(F.col("n_buckets"), F.lit(1)).alias("n_buckets"),
     )
-    return RankGraph(by=by, edges=_keep_partitioned(salted), sources=cut_lineage(sources))
+    graph = RankGraph(by=by, edges=_keep_partitioned(salted), sources=cut_lineage(sources))
+    weighted.unpersist()
+    return graph
 
 
 def _keep_partitioned(edges: DataFrame) -> DataFrame:
