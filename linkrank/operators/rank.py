@@ -240,14 +240,14 @@ def iterate(
     else:
         total = iterations
     state = cut_lineage(state)
+    finished: list[DataFrame] = []
     for k in range(1, total + 1):
         if isinstance(iterations, str):
-            active = state.where(F.col(iterations) >= k)
-            done = state.where(F.col(iterations) < k)
-            new = step(graph, active, damping, carry, keys).unionByName(done)
-        else:
-            new = step(graph, state, damping, carry, keys)
-        new = cut_lineage(new)
+            # Groups whose step count is reached stay in the stored state they
+            # were last written to; only the others take part in later steps.
+            finished.append(state.where(F.col(iterations) < k))
+            state = state.where(F.col(iterations) >= k)
+        new = cut_lineage(step(graph, state, damping, carry, keys))
         if on_step is not None:
             replaced = on_step(k, new)
             if replaced is not None:
@@ -256,6 +256,8 @@ def iterate(
         state = new
         if stop:
             break
+    for part in finished:
+        state = state.unionByName(part)
     return state
 
 

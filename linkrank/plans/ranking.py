@@ -72,7 +72,8 @@ def initial_ranks(dump: ParsedDump, runs: DataFrame | None = None) -> DataFrame:
     by = list(dump.by)
     pages = titled_pages(dump.records, by)
     if by:
-        seeded = join_small(pages, dump.n_nodes(), by)
+        # one row per group, stored so the size check and the join share it
+        seeded = join_small(pages, cut_lineage(dump.n_nodes()), by)
     else:
         n = dump.n_nodes().first()[0]
         seeded = pages.withColumn("n_nodes", F.lit(n).cast("long"))

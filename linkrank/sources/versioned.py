@@ -1,0 +1,52 @@
+"""Versioned result tables: publish by appending a version, read the latest.
+
+A job that keeps a result current (a count per dump, a ranking per dump, an
+adjacency bucket) never deletes or overwrites files.  Each publication is a
+new ``version`` partition under the table's other partition keys, committed
+whole by the file committer; a reader takes, for every key, the rows of its
+highest version.  Readers therefore see each key's result either entirely old
+or entirely new.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linkrank.operators.common import join_small
+
+VERSION = "version"
+
+
+def publish(df: DataFrame, path: str, version: int, keys: Sequence[str] = ()) -> None:
+    """Append ``df`` as version ``version`` of the keys it holds."""
+    df.withColumn(VERSION, F.lit(int(version)).cast("long")).write.mode("append").partitionBy(
+        *keys, VERSION
+    ).parquet(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except Exception:
+        return False
+
+
+def latest(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The rows of the highest version of every key (of the whole table without keys)."""
+    keys = list(keys)
+    table = spark.read.parquet(path)
+    newest = table.groupBy(*keys).agg(F.max(VERSION).alias(VERSION)) if keys else table.agg(
+        F.max(VERSION).alias(VERSION)
+    )
+    return join_small(table, newest, [*keys, VERSION], "left_semi").drop(VERSION)
+
+
+def next_version(spark: SparkSession, path: str) -> int:
+    if not exists(spark, path):
+        return 0
+    top = spark.read.parquet(path).agg(F.max(VERSION)).first()[0]
+    return 0 if top is None else int(top) + 1

@@ -19,7 +19,7 @@ from linkrank.functions.extract import all_titles, first_title, has_title, line_
 from linkrank.operators.common import join_small
 from linkrank.plans.ranking import parse_dump, rank_parsed
 from linkrank.session import scratch_path
-from linkrank.sources.dump import loaded_lines
+from linkrank.sources.versioned import latest, publish
 from linkrank.streaming.source import stream_table
 
 
@@ -53,9 +53,11 @@ def stream_parse_pages(spark: SparkSession, tables_dir: str, output: str | None
     return spark.read.parquet(output).select("line_id", "dump_name", "node", "links")
 
 
-def _overwrite(output: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+def _publish_whole(output: str):
+    """Publish each micro-batch's complete result as a new version of ``output``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish(batch, output, batch_id)
 
     return write
 
@@ -70,8 +72,8 @@ def stream_count_nodes(spark: SparkSession, tables_dir: str, output: str | None
         "dump_name", F.explode(F.concat(all_titles(value), line_links(value))).alias("node")
     ).dropDuplicates(["dump_name", "node"])
     counts = names.groupBy("dump_name").agg(F.count(F.lit(1)).alias("n_nodes"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite(output)), checkpoint)
-    return spark.read.parquet(output).select("dump_name", "n_nodes")
+    _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_whole(output)), checkpoint)
+    return latest(spark, output).select("dump_name", "n_nodes")
 
 
 def stream_lines_per_hour(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -88,8 +90,8 @@ def stream_lines_per_hour(spark: SparkSession, tables_dir: str, output: str | No
         F.sum(F.col("titled").cast("long")).alias("titled_lines"),
     )
     result = hourly.select("dump_name", F.col("w.start").alias("window_start"), "lines", "titled_lines")
-    _run(result.writeStream.outputMode("complete").foreachBatch(_overwrite(output)), checkpoint)
-    return spark.read.parquet(output).select("dump_name", "window_start", "lines", "titled_lines")
+    _run(result.writeStream.outputMode("complete").foreachBatch(_publish_whole(output)), checkpoint)
+    return latest(spark, output).select("dump_name", "window_start", "lines", "titled_lines")
 
 
 def stream_rank_dump(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -97,22 +99,21 @@ def stream_rank_dump(spark: SparkSession, tables_dir: str, output: str | None =
     """Re-rank each dump whose lines arrive and publish its latest ranking whole.
 
     Every micro-batch appends its lines to a received-lines table, re-ranks the
-    dumps it touched from all their received lines, and replaces exactly
-    those dumps' partitions of the ranking table.  Returns
+    dumps it touched from all their received lines, and publishes each of
+    those rankings as a new version; readers take every dump's latest
+    version, so a ranking is replaced whole, never partly.  Returns
     ``dump_name, node, rank``.
     """
     output, checkpoint = _paths(spark, "stream-rankings", output, checkpoint)
     received = f"{output}-lines"
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
+    def publish_rankings(batch: DataFrame, batch_id: int) -> None:
         batch.select("dump_name", "line_id", "value").write.mode("append").parquet(received)
         touched = batch.select("dump_name").distinct()
         lines = join_small(spark.read.parquet(received), touched, ["dump_name"], "left_semi")
         run = rank_parsed(parse_dump(lines, ["dump_name"]), iterations, damping)
-        ranking = run.final.select("node", "rank", "dump_name")
-        ranking.write.mode("overwrite").partitionBy("dump_name").parquet(output)
+        publish(run.final.select("node", "rank", "dump_name"), output, batch_id, ["dump_name"])
 
     lines = stream_table(spark, tables_dir, "wiki_dump")
-    _run(lines.writeStream.foreachBatch(publish), checkpoint)
-    return spark.read.parquet(output).select("dump_name", "node", "rank")
+    _run(lines.writeStream.foreachBatch(publish_rankings), checkpoint)
+    return latest(spark, output, ["dump_name"]).select("dump_name", "node", "rank")

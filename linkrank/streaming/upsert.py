@@ -2,7 +2,8 @@
 
 Lines are merged in batches of one load day (``loaded_at`` date, lines
 without a load time last).  The table is partitioned by dump and by a hash
-bucket of the node, so a batch rewrites only the buckets it touches.  The
+bucket of the node, and each batch publishes new versions of only the
+buckets it touches (see ``linkrank.sources.versioned``).  The
 ``line_id`` values merged are recorded beside the table; a line merged once is
 never merged again, so a rerun adds nothing twice.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from linkrank.operators.graph import build_adjacency, parse_pages
 from linkrank.session import cut_lineage, scratch_path
 from linkrank.sources.dump import loaded_lines
+from linkrank.sources.versioned import exists, latest, next_version, publish
 
 NODE_BUCKETS = 64
 KEY = ["dump_name", "node"]
@@ -26,50 +28,44 @@ def _batch_keys(lines: DataFrame) -> list:
     return sorted((d for d in days if d is not None)) + ([None] if None in days else [])
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, table: str, merged_ids: str,
+def merge_batch(spark: SparkSession, batch: DataFrame, table: str, merged_ids: str, version: int,
                 buckets: int = NODE_BUCKETS) -> None:
-    """Merge one batch of lines (``dump_name, line_id, value``) into ``table``."""
+    """Merge one batch of lines (``dump_name, line_id, value``) into ``table``.
+
+    The buckets the batch touches are published as a new version; untouched
+    buckets keep their current version.
+    """
     batch = batch.dropDuplicates(["line_id"])
-    if _table_exists(spark, merged_ids):
+    if exists(spark, merged_ids):
         batch = batch.join(spark.read.parquet(merged_ids), ["dump_name", "line_id"], "left_anti")
     batch = cut_lineage(batch)
     fresh = build_adjacency(parse_pages(batch, ["dump_name"]), ["dump_name"]).withColumn(
         "bucket", F.pmod(F.xxhash64("node"), F.lit(buckets)).cast("int")
     )
-    if _table_exists(spark, table):
+    if exists(spark, table):
         touched = fresh.select("dump_name", "bucket").distinct()
-        current = spark.read.parquet(table).join(touched, ["dump_name", "bucket"], "left_semi")
+        current = latest(spark, table, ["dump_name", "bucket"]).join(touched, ["dump_name", "bucket"], "left_semi")
         fresh = current.select("dump_name", "bucket", "node", "links").unionByName(
             fresh.select("dump_name", "bucket", "node", "links")
         ).groupBy("dump_name", "bucket", "node").agg(F.sort_array(F.flatten(F.collect_list("links"))).alias("links"))
-    # Stored first: the touched buckets are read from the table they replace.
-    fresh = cut_lineage(fresh.select("node", "links", "dump_name", "bucket"))
-    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "dump_name", "bucket"
-    ).parquet(table)
+    publish(fresh.select("node", "links", "dump_name", "bucket"), table, version, ["dump_name", "bucket"])
     batch.select("dump_name", "line_id").write.mode("append").parquet(merged_ids)
 
 
 def upsert_adjacency(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Merge every load batch of ``wiki_dump`` into the adjacency table ``table``.
 
-    Returns the final table: ``dump_name, node, links``.
+    Returns the current table: ``dump_name, node, links``.
     """
     table = table or scratch_path(spark, "adjacency")
     merged_ids = f"{table}-merged-lines"
     lines = loaded_lines(spark, tables_dir).select("dump_name", "line_id", "loaded_at", "value")
+    version = next_version(spark, table)
     for day in _batch_keys(lines):
         if day is None:
             batch = lines.where(F.col("loaded_at").isNull())
         else:
             batch = lines.where(F.to_date("loaded_at") == F.lit(day))
-        merge_batch(spark, batch.select("dump_name", "line_id", "value"), table, merged_ids)
-    return spark.read.parquet(table).select("dump_name", "node", "links")
+        merge_batch(spark, batch.select("dump_name", "line_id", "value"), table, merged_ids, version)
+        version += 1
+    return latest(spark, table, ["dump_name", "bucket"]).select("dump_name", "node", "links")
