@@ -8,7 +8,7 @@ the dump's stored graph and keep separate rank states.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank import DEFAULT_DAMPING, DEFAULT_ITERATIONS
@@ -249,3 +249,36 @@ def resume_legacy_runs(spark: SparkSession, tables_dir: str, save_to: str | None
         F.min_by(F.struct("rank", "links"), F.struct("file_name", "line_no")).alias("v")
     ).select("run_id", "node", "v.rank", "v.links")
     return _continue_runs(spark, state, runs, save_to or scratch_path(spark, "resumed-legacy-state"))
+
+
+def top_ranked_each_dump(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The first ``k`` nodes of every dump's ranking: ``dump_name, position, node, rank``.
+
+    The limit is a literal, so Spark keeps at most ``k`` rows per dump in each
+    task before the shuffle; no dump's whole ranking meets in one task.
+    """
+    if k < 0:
+        raise ValueError(f"k must be >= 0, got {k}")
+    ranks = rank_each_dump(spark, tables_dir)
+    order = Window.partitionBy("dump_name").orderBy(F.col("rank").desc(), F.col("node").asc())
+    ranked = ranks.withColumn("position", F.row_number().over(order).cast("long"))
+    return ranked.where(F.col("position") <= F.lit(k)).select("dump_name", "position", "node", "rank")
+
+
+def category_rank_summary(spark: SparkSession, tables_dir: str, dump: str = "selwiki-20261201",
+                          prefix: str = "Category:") -> DataFrame:
+    """Per category link target of a dump: its member pages and their ranks after ten steps.
+
+    A page is a member of category ``C`` when one of its links is exactly
+    ``C`` (names are exact, so ``Category:X#History`` is its own target).
+    Returns ``category, member_pages, rank_sum, rank_max``.
+    """
+    lines = loaded_lines(spark, tables_dir).where(F.col("dump_name") == F.lit(dump)).select("line_id", "value")
+    parsed = parse_dump(lines)
+    ranks = rank_parsed(parsed).final.select(F.col("node").alias("src"), "rank")
+    members = parsed.edges().where(F.col("dst").startswith(prefix)).select("src", F.col("dst").alias("category")).distinct()
+    return members.join(ranks, "src").groupBy("category").agg(
+        F.count(F.lit(1)).alias("member_pages"),
+        F.sum("rank").alias("rank_sum"),
+        F.max("rank").alias("rank_max"),
+    )
