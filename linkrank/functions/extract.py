@@ -1,7 +1,8 @@
 """Title and link extraction from one dump line, as Spark column expressions.
 
-A line is matched with two Java regular expressions, the same engine Spark
-uses, so ``.`` stops at line terminators exactly as the original job did:
+A line is matched with two Java regular expressions (Spark's own regular
+expression engine), so ``.`` stops at line terminators (line feed, carriage
+return, U+0085, U+2028, U+2029):
 
 * a title is the shortest text between ``<title>`` and ``</title>``
   (case-sensitive tags without attributes); a line's page is its first title;

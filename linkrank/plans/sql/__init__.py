@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the jobs, used by the tests to check them.
+"""DuckDB SQL of the expected result for the jobs, used by the tests to check them.
 
 Each file computes what the job of the same purpose returns, over the tables
 registered as views under their own names.  A line ``-- include: NAME`` is
@@ -13,7 +13,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str, dump: str = "selwiki-20261201", steps: int = 10, damping: float = 0.85) -> str:
+def expected_sql(name: str, dump: str = "selwiki-20261201", steps: int = 10, damping: float = 0.85) -> str:
     text = (_HERE / f"{name}.sql").read_text()
     lines = []
     for line in text.splitlines():

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from linkrank.plans import dump_jobs, report_jobs
-from linkrank.plans.sql import reference_sql
+from linkrank.plans.sql import expected_sql
 from tests.compare import duck
 from tests.conftest import data_root
 
@@ -18,7 +18,7 @@ DIRS = [d for d in ("sf0.01", "odd") if os.path.isdir(os.path.join(data_root(),
 def test_approx_count_nodes_within_two_percent(spark, tables):
     tables_dir = os.path.join(data_root(), tables)
     est = {r["dump_name"]: r["n_nodes_estimate"] for r in report_jobs.approx_count_nodes(spark, tables_dir).collect()}
-    exact = dict(duck(tables_dir).sql(reference_sql("name_count_per_dump")).fetchall())
+    exact = dict(duck(tables_dir).sql(expected_sql("name_count_per_dump")).fetchall())
     assert est.keys() == exact.keys()
     for dump, n in exact.items():
         assert abs(est[dump] - n) <= 0.02 * n, dump
@@ -29,7 +29,7 @@ def test_approx_most_linked_bounds(spark, tables):
     tables_dir = os.path.join(data_root(), tables)
     got = {r["node"]: r["in_links_estimate"] for r in report_jobs.approx_most_linked(spark, tables_dir).collect()}
     con = duck(tables_dir)
-    sql = reference_sql("link_edges")
+    sql = expected_sql("link_edges")
     exact = dict(con.sql(f"SELECT dst, count(*) FROM ({sql}) GROUP BY dst").fetchall())
     e = sum(exact.values())
     for node, n in exact.items():
