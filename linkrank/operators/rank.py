@@ -163,13 +163,15 @@ def _damping(damping: Damping) -> tuple[Column, Column]:
 
 
 def step(graph: RankGraph, state: DataFrame, damping: Damping = DEFAULT_DAMPING,
-         carry: Sequence[str] = (), keys: Sequence[str] = ()) -> DataFrame:
+         carry: Sequence[str] = (), keys: Sequence[str] = (), track_change: bool = False) -> DataFrame:
     """One synchronous step over an engine state (see module docs).
 
     ``carry`` names per-group constant columns (such as a per-run damping)
     that travel with every row.  ``keys`` names further state columns that
     tell apart independent states over the same graph (several runs over
-    one dump): the graph is joined on its own grouping columns only.
+    one dump): the graph is joined on its own grouping columns only.  With
+    ``track_change`` the new state has ``change = |rank - previous rank|``
+    (0 for a node new in this step), computed in the same aggregate.
     """
     by = list(graph.by)
     keys = [k for k in keys if k not in by]
@@ -190,25 +192,30 @@ def step(graph: RankGraph, state: DataFrame, damping: Damping = DEFAULT_DAMPING,
         F.lit(None).cast("long").alias("out_degree"),
         F.lit(None).cast("int").alias("n_buckets"),
         *carry,
+        *([F.lit(None).cast("double").alias("prev")] if track_change else []),
     )
     kept = state.select(
-        *keys, *by, "node", F.lit(0.0).alias("share"), "out_degree", "n_buckets", *carry
+        *keys, *by, "node", F.lit(0.0).alias("share"), "out_degree", "n_buckets", *carry,
+        *([F.col("rank").alias("prev")] if track_change else []),
     )
     totals = kept.unionByName(shares).groupBy(*keys, *by, "node").agg(
         F.sum("share").alias("total"),
         F.max("out_degree").alias("out_degree"),
         F.max("n_buckets").alias("n_buckets"),
         *[F.max(c).alias(c) for c in carry],
+        *([F.max("prev").alias("prev")] if track_change else []),
     )
     teleport, d = _damping(damping)
+    rank = teleport + d * F.col("total")
     return totals.select(
         *keys,
         *by,
         "node",
-        (teleport + d * F.col("total")).alias("rank"),
+        rank.alias("rank"),
         F.coalesce(F.col("out_degree"), F.lit(0)).alias("out_degree"),
         F.coalesce(F.col("n_buckets"), F.lit(1)).alias("n_buckets"),
         *carry,
+        *([F.abs(rank - F.coalesce(F.col("prev"), rank)).alias("change")] if track_change else []),
     )
 
 
@@ -221,6 +228,7 @@ def iterate(
     on_step: Callable[[int, DataFrame], DataFrame | None] | None = None,
     until: Callable[[int, DataFrame, DataFrame], bool] | None = None,
     keys: Sequence[str] = (),
+    track_change: bool = False,
 ) -> DataFrame:
     """Apply ``iterations`` synchronous steps; each state is checkpointed.
 
@@ -247,7 +255,7 @@ def iterate(
             # were last written to; only the others take part in later steps.
             finished.append(state.where(F.col(iterations) < k))
             state = state.where(F.col(iterations) >= k)
-        new = cut_lineage(step(graph, state, damping, carry, keys))
+        new = cut_lineage(step(graph, state.drop("change"), damping, carry, keys, track_change))
         if on_step is not None:
             replaced = on_step(k, new)
             if replaced is not None:

@@ -140,14 +140,13 @@ def rank_trace(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP,
     return trace
 
 
-def _step_delta(k: int, before: DataFrame, after: DataFrame) -> DataFrame:
-    prev = before.select("node", F.col("rank").alias("prev"))
-    change = F.coalesce(F.abs(F.col("rank") - F.col("prev")), F.lit(0.0))
-    return after.join(prev, "node", "left").agg(
+def _step_delta(k: int, after: DataFrame) -> DataFrame:
+    """``step, nodes, total_rank, max_change`` of a state carrying ``change``."""
+    return after.agg(
         F.lit(k).alias("step"),
         F.count(F.lit(1)).alias("nodes"),
         F.sum("rank").alias("total_rank"),
-        F.max(change).alias("max_change"),
+        F.max("change").alias("max_change"),
     )
 
 
@@ -156,11 +155,10 @@ def rank_step_deltas(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_D
     """Per step: ``step, nodes, total_rank, max_change`` (a node new at a step changes by 0)."""
     deltas: list[DataFrame] = []
 
-    def record(k: int, before: DataFrame, after: DataFrame) -> bool:
-        deltas.append(_step_delta(k, before, after))
-        return False
+    def record(k: int, new: DataFrame) -> None:
+        deltas.append(_step_delta(k, new))
 
-    rank_parsed(parsed_dump(spark, tables_dir, dump), iterations, damping, until=record)
+    rank_parsed(parsed_dump(spark, tables_dir, dump), iterations, damping, on_step=record, track_change=True)
     out = deltas[0]
     for d in deltas[1:]:
         out = out.unionByName(d)
@@ -173,15 +171,17 @@ def rank_until_converged(spark: SparkSession, tables_dir: str, dump: str = DEFAU
     """Steps until no rank moves by ``epsilon`` or more (at most ``max_steps``).
 
     Returns ``node, rank, steps``, where ``steps`` is the number of steps run.
+    The largest change comes from the stored state of each step, so checking
+    it costs one small aggregate, not a join of consecutive states.
     """
     done = {"steps": 0}
 
     def converged(k: int, before: DataFrame, after: DataFrame) -> bool:
         done["steps"] = k
-        largest = _step_delta(k, before, after).first()["max_change"]
+        largest = after.agg(F.max("change")).first()[0]
         return largest is not None and largest < epsilon
 
-    final = _final_ranks(spark, tables_dir, dump, max_steps, damping, until=converged)
+    final = _final_ranks(spark, tables_dir, dump, max_steps, damping, until=converged, track_change=True)
     return final.select("node", "rank", F.lit(done["steps"]).cast("int").alias("steps"))
 
 

@@ -92,6 +92,7 @@ def rank_parsed(
     carry: Sequence[str] = (),
     on_step: Callable[[int, DataFrame], DataFrame | None] | None = None,
     until: Callable[[int, DataFrame, DataFrame], bool] | None = None,
+    track_change: bool = False,
     **graph_options,
 ) -> RankRun:
     """Run the steps on a parsed dump.
@@ -108,7 +109,8 @@ def rank_parsed(
     graph = prepare_graph(dump.edges(), dump.by, **graph_options)
     seeded = initial_ranks(dump, runs)
     initial = cut_lineage(engine_state(graph, seeded, carry=carry, keys=keys))
-    final = iterate(graph, initial, iterations, damping, carry=carry, on_step=on_step, until=until, keys=keys)
+    final = iterate(graph, initial, iterations, damping, carry=carry, on_step=on_step, until=until, keys=keys,
+                    track_change=track_change)
     return RankRun(dump=dump, graph=graph, initial=initial, final=final)
 
 
