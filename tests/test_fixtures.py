@@ -96,7 +96,7 @@ EXTRACTION = [
     ("<title>A</title>[[B", "A", []),
     ("<title>A [[B]]</title>", "A [[B]]", ["B"]),
     ("<title>A&amp;B</title><!-- [[C]] -->", "A&amp;B", ["C"]),
-    ("<title>A</title>[[B C]] [[é]]", "A", ["é"]),
+    ("<title>A</title>[[B\u2028C]] [[\u00e9]]", "A", ["\u00e9"]),
 ]
 
 

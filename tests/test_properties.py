@@ -13,15 +13,15 @@ from linkrank.operators.rank import init_ranks, iterate_state
 from linkrank.plans.ranking import parse_dump, rank_lines
 from linkrank.sources.state_store import snapshot_state
 
-NAMES = ["A", "B", "C", "a", " A", "Ü", "x|y", "D#h"]
+NAMES = ["A", "B", "C", "a", " A", "\u00dc", "x|y", "D#h", "L\u2028S", "[B"]
 
 
 def model_ranks(lines: list[str], steps: int, d: float) -> dict[str, float]:
     """Brute-force model of the job: parse with Python regexes, step with dicts."""
     import re
 
-    title_re = re.compile(r"<title>([^\n\r\x85  ]*?)</title>")
-    link_re = re.compile(r"\[\[[^\n\r\x85  ]*?\]\]")
+    title_re = re.compile(r"<title>([^\n\r\x85\u2028\u2029]*?)</title>")
+    link_re = re.compile(r"\[\[[^\n\r\x85\u2028\u2029]*?\]\]")
     names, adjacency = set(), {}
     for line in lines:
         titles = title_re.findall(line)
