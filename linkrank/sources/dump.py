@@ -19,8 +19,14 @@ DUMP_TABLE = "wiki_dump"
 
 
 def read_dump(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Scan text files or folders of a dump, one row per line: ``value STRING``."""
-    return spark.read.text(paths if isinstance(paths, str) else list(paths))
+    """Scan text files or folders of a dump, one row per line: ``value, line_id``.
+
+    Every line of every file is a line of the dump (text files carry no
+    copies to remove); ``line_id`` numbers them uniquely.  A file scan splits
+    and orders its input the same way on every run, so the ids are stable.
+    """
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
 def loaded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
