@@ -50,6 +50,8 @@ from linkrank.session import cut_lineage
 MIN_SPLIT_TARGETS = 1_000_000
 # Most sources whose edges are split (bounds the broadcast list of them).
 MAX_SPLIT_SOURCES = 10_000
+# Most weighted edges per partition of the stored edge table.
+EDGES_PER_PARTITION = 2_000_000
 
 Damping = float | str
 Iterations = int | str
@@ -110,7 +112,10 @@ def prepare_graph(
     bucket = F.when(F.col("n_buckets").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64("dst"), F.col("n_buckets")).cast("int")
     )
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Enough partitions that each holds at most EDGES_PER_PARTITION edges.
+    parts = num_partitions or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(distinct_edges / EDGES_PER_PARTITION)
+    )
     salted = (
         weighted.join(split, [*by, "src"], "left")
         .select(*by, "src", bucket.alias("bucket"), "dst", "mult")
