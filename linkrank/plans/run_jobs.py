@@ -93,6 +93,18 @@ def dump_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Most dump names turned into a scan filter; longer lists become a semi-join.
+MAX_FILTER_NAMES = 1_000
+
+
+def _lines_of_dumps(lines: DataFrame, dumps: DataFrame) -> DataFrame:
+    """Lines of the dumps named in ``dumps``; a short list is pushed into the scan."""
+    names = [r[0] for r in dumps.limit(MAX_FILTER_NAMES + 1).collect()]
+    if len(names) <= MAX_FILTER_NAMES:
+        return lines.where(F.col("dump_name").isin(names))
+    return join_small(lines, dumps, DUMP, "left_semi")
+
+
 def _runs(spark: SparkSession, tables_dir: str, status: str) -> DataFrame:
     return read_table(spark, tables_dir, "rank_runs").where(F.col("status") == status)
 
@@ -107,10 +119,8 @@ def rank_queued_runs(spark: SparkSession, tables_dir: str, output: str | None =
     runs = _runs(spark, tables_dir, "queued").select(
         "run_id", "dump_name", "damping", "iterations", "top_k"
     )
-    dumps = runs.select("dump_name").distinct()
-    lines = loaded_lines(spark, tables_dir).select("dump_name", "line_id", "value")
-    lines = join_small(lines, dumps, DUMP, "left_semi")
-    parsed = parse_dump(lines, DUMP)
+    lines = _lines_of_dumps(loaded_lines(spark, tables_dir), runs.select("dump_name").distinct())
+    parsed = parse_dump(lines.select("dump_name", "line_id", "value"), DUMP)
     run = rank_parsed(
         parsed,
         iterations="iterations",
