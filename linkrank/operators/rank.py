@@ -120,6 +120,7 @@ def prepare_graph(
         weighted.join(split, [*by, "src"], "left")
         .select(*by, "src", bucket.alias("bucket"), "dst", "mult")
         .repartition(parts, *by, "src", "bucket")
+        .sortWithinPartitions(*by, "src", "bucket")
     )
     sources = stats.join(split, [*by, "src"], "left").select(
         *by,
@@ -133,11 +134,13 @@ def prepare_graph(
 
 
 def _keep_partitioned(edges: DataFrame) -> DataFrame:
-    """Persist the hash-partitioned edges so that every step reuses the layout.
+    """Persist the hash-partitioned, sorted edges so that every step reuses the layout.
 
     A checkpointed table forgets its partitioning and would be shuffled again
-    in each step; a persisted one keeps it, so only the rank side moves.  Its
-    input is a checkpoint, so a lost block is rebuilt from there.
+    in each step; a persisted one keeps it, so only the rank side moves.  The
+    edges are also sorted on the join key within each partition, so the merge
+    join of a step sorts only the rank side.  The input is a stored parse, so
+    a lost block is rebuilt from there.
     """
     kept = edges.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
