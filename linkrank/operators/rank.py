@@ -277,6 +277,11 @@ def iterate(
     return state
 
 
+def release(graph: RankGraph) -> None:
+    """Drop the held edge table once the steps that need it have run."""
+    graph.edges.unpersist()
+
+
 def graph_from_state(state: DataFrame, by: Sequence[str] = (), **kwargs) -> RankGraph:
     """The graph of a typed state ``by..., node, rank, links`` (edges from links)."""
     edges = state.select(*by, F.col("node").alias("src"), F.explode("links").alias("dst"))
@@ -355,6 +360,7 @@ def iterate_state(
     graph = graph_from_state(state, by, **graph_options)
     ranks = iterate(graph, engine_state(graph, state.select(*by, "node", "rank")), iterations, damping,
                     on_step=on_step)
+    release(graph)
     return attach_links(ranks, state, by)
 
 

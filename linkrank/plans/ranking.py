@@ -32,6 +32,7 @@ from linkrank.operators.rank import (
     engine_state,
     iterate,
     prepare_graph,
+    release,
 )
 from linkrank.session import cut_lineage
 from linkrank.sources.ranking_file import write_ranking_file
@@ -111,6 +112,8 @@ def rank_parsed(
     initial = cut_lineage(engine_state(graph, seeded, carry=carry, keys=keys))
     final = iterate(graph, initial, iterations, damping, carry=carry, on_step=on_step, until=until, keys=keys,
                     track_change=track_change)
+    # The final state is stored, so the held edges are no longer needed.
+    release(graph)
     return RankRun(dump=dump, graph=graph, initial=initial, final=final)
 
 

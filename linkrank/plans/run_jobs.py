@@ -15,7 +15,7 @@ from linkrank import DEFAULT_DAMPING, DEFAULT_ITERATIONS
 from linkrank.functions import legacy as legacy_fmt
 from linkrank.operators.common import join_small
 from linkrank.operators.order import sort_ranks
-from linkrank.operators.rank import engine_state, graph_from_state, iterate
+from linkrank.operators.rank import engine_state, graph_from_state, iterate, release
 from linkrank.operators.reports import node_degrees
 from linkrank.plans.ranking import ParsedDump, parse_dump, rank_parsed
 from linkrank.session import cut_lineage, scratch_path
@@ -172,6 +172,7 @@ def _continue_runs(spark: SparkSession, state: DataFrame, runs: DataFrame, save_
         typed.write.mode("append").partitionBy("run_id", "step").parquet(save_to)
 
     final = iterate(graph, initial, "remaining", "damping", carry=["damping", "s"], on_step=save)
+    release(graph)
     return _positions_per_run(final, runs)
 
 

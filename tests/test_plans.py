@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from linkrank.operators.rank import step
-from linkrank.plans.ranking import rank_lines
+from linkrank.operators.rank import engine_state, prepare_graph, release, step
+from linkrank.plans.ranking import initial_ranks, parse_dump, rank_lines
 
 
 def plan_text(df) -> str:
@@ -11,10 +11,13 @@ def plan_text(df) -> str:
 
 
 def test_step_plan_has_no_python_and_reads_stored_edges(lines_of):
-    run = rank_lines(lines_of(["<title>A</title> [[B]] [[C]]", "<title>B</title> [[A]]"]), iterations=2)
-    plan = plan_text(step(run.graph, run.final))
+    dump = parse_dump(lines_of(["<title>A</title> [[B]] [[C]]", "<title>B</title> [[A]]"]))
+    graph = prepare_graph(dump.edges())
+    state = engine_state(graph, initial_ranks(dump))
+    plan = plan_text(step(graph, state))
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
     assert "InMemoryTableScan" in plan
+    release(graph)
 
 
 def test_state_plan_does_not_grow_with_steps(lines_of):
