@@ -112,9 +112,10 @@ def prepare_graph(
     bucket = F.when(F.col("n_buckets").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64("dst"), F.col("n_buckets")).cast("int")
     )
-    # Enough partitions that each holds at most EDGES_PER_PARTITION edges.
+    # One partition per core of the cluster, and enough that each holds at
+    # most EDGES_PER_PARTITION edges.
     parts = num_partitions or max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(distinct_edges / EDGES_PER_PARTITION)
+        spark.sparkContext.defaultParallelism, math.ceil(distinct_edges / EDGES_PER_PARTITION)
     )
     salted = (
         weighted.join(split, [*by, "src"], "left")
