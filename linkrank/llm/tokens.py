@@ -58,9 +58,9 @@ class _Words(dict):
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(self.marks)
-        if letters != word and letters.isalpha():
+        if letters != word and letters.isalpha() and letters.lower().isalpha():  # a capital may hide a mark
             ids = self[letters] + self[word[len(letters) :]]
-        elif self.direct and word.isalpha() and is_normalized("NFC", word):
+        elif self.direct and word.isalpha() and word.lower().isalpha() and is_normalized("NFC", word):
             lowered = "".join(map(str.lower, word))
             ids = self[lowered] if lowered != word else array(self.code, self.known(word)).tobytes()
         else:
