@@ -29,6 +29,7 @@ from linkrank.llm.storage import written
 HASHES = 144  # signature length
 BATCH = 24  # signature values looked at between two decisions
 MISS = 1e-4  # chance of losing a pair at the threshold, in banding and in each decision
+LATER_HUBS = 12  # different hubs that a document's buckets offer it after the first turn
 SMALL_BUCKET = 12  # members up to which a bucket's remaining pairs are all compared
 
 
@@ -113,10 +114,11 @@ def _similar_pairs(shingle_words: int, similarity: float):
 def _hubs(members: DataFrame, turn: int) -> DataFrame:
     """For each bucket that holds several components: a hub from the largest one.
 
-    ``turn`` changes which member is chosen, the same one in all the buckets
-    it shares.
+    The first turn prefers the same hub in all the buckets it shares, which
+    keeps candidates few.  Later ones, for the documents still apart, spread
+    over ``LATER_HUBS`` of them, and ``turn`` changes which.
     """
-    order = F.xxhash64("id", F.lit(turn))
+    order = F.xxhash64("id", F.lit(turn), F.pmod("bucket", F.lit(LATER_HUBS if turn else 1)))
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min(order).alias("o"), F.min_by("id", order).alias("hub"))
     return parts.groupBy("bucket").agg(
         F.count("*").alias("parts"),
@@ -167,7 +169,9 @@ def near_duplicate_groups(
         usable.join(sets, ["digest", "id"], "left_semi").dropDuplicates(["id"]).select(
             "id",
             F.explode(F.array(*[
-                F.xxhash64(F.lit(b), F.expr(f"substring(signature, {2 * rows * b + 1}, {2 * rows})")) for b in range(HASHES // rows)
+                F.xxhash64(F.lit(width), F.lit(b), F.expr(f"substring(signature, {2 * width * b + 1}, {2 * width})"))
+                for width in (rows, 2 * rows)  # in a large family of copies the wider bands bring the closest together
+                for b in range(HASHES // width)
             ])).alias("bucket"),
         ),
         "near-bands",
