@@ -15,7 +15,7 @@ RANK_SEPARATOR = "#&#&RSEP#&#&"
 LINK_SEPARATOR = "###&&&&&&###"
 
 # A finite decimal number with an optional exponent, as Java prints doubles.
-FINITE_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+FINITE_NUMBER_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def occurrences(text: Column, token: str) -> Column:
@@ -45,12 +45,14 @@ def links_part(value: Column) -> Column:
 def is_well_formed(value: Column) -> Column:
     """One node separator, then one rank separator after it, and a finite rank."""
     node_sep = occurrences(value, NODE_SEPARATOR)
-    rank_sep = occurrences(value, RANK_SEPARATOR)
-    rank_after_node = F.locate(RANK_SEPARATOR, value) > F.locate(NODE_SEPARATOR, value)
+    # A node's own name may hold the rank separator.
+    rank_sep = occurrences(F.substring_index(value, NODE_SEPARATOR, -1), RANK_SEPARATOR)
+    rank = rank_text(value).try_cast("double")
     return (
         value.isNotNull()
         & (node_sep == 1)
         & (rank_sep == 1)
-        & rank_after_node
         & rank_text(value).rlike(FINITE_NUMBER_PATTERN)
+        & rank.isNotNull()
+        & (F.abs(rank) < F.lit(float("inf")))
     )

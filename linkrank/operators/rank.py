@@ -22,11 +22,10 @@ and two per-node constants (``out_degree``, ``n_buckets``).  A step
 
 A page that links to a large part of the graph (a portal page) would make one
 join key hold a large share of all edges.  Sources whose distinct targets
-exceed a threshold are therefore split into several buckets by a hash of the
-target; their rank row is repeated once per bucket.  The threshold is chosen
-from the edge count so that at most ``max_split_sources`` sources are split,
-which bounds the broadcast list of split sources.  Targets that draw many
-links are absorbed by the partial aggregate.
+exceed a fixed threshold are therefore split into several buckets by a hash of
+the target; their rank row is repeated once per bucket.  The list of split
+sources is broadcast while it is short and joined normally beyond that.
+Targets that draw many links are absorbed by the partial aggregate.
 
 Each step's state is written as a reliable checkpoint, so the plan does not
 grow with the step count and a lost executor costs at most one step.
@@ -48,8 +47,6 @@ from linkrank.session import cut_lineage
 
 # Fewest distinct targets of a source before its edges are split into buckets.
 MIN_SPLIT_TARGETS = 1_000_000
-# Most sources whose edges are split (bounds the broadcast list of them).
-MAX_SPLIT_SOURCES = 10_000
 # Most weighted edges per partition of the stored edge table.
 EDGES_PER_PARTITION = 2_000_000
 
@@ -85,11 +82,21 @@ def check_iterations(iterations: Iterations) -> None:
         raise ValueError(f"iterations must be an integer >= 0, got {iterations!r}")
 
 
+def split_sources(stats: DataFrame, min_split_targets: int = MIN_SPLIT_TARGETS) -> DataFrame:
+    """Sources with more than ``min_split_targets`` distinct targets, and their number of buckets.
+
+    ``stats`` holds ``src, targets`` and any other columns; each bucket gets
+    about ``min_split_targets`` targets, whatever the size of the graph.
+    """
+    return stats.where(F.col("targets") > min_split_targets).withColumn(
+        "n_buckets", F.ceil(F.col("targets") / F.lit(min_split_targets)).cast("int")
+    )
+
+
 def prepare_graph(
     edges: DataFrame,
     by: Sequence[str] = (),
     min_split_targets: int = MIN_SPLIT_TARGETS,
-    max_split_sources: int = MAX_SPLIT_SOURCES,
     num_partitions: int | None = None,
 ) -> RankGraph:
     """Store a multiset of edges ``by..., src, dst`` in the form the steps use."""
@@ -103,12 +110,7 @@ def prepare_graph(
     stats = weighted.groupBy(*by, "src").agg(
         F.sum("mult").alias("out_degree"), F.count(F.lit(1)).alias("targets")
     )
-    threshold = max(int(min_split_targets), math.ceil(distinct_edges / max(1, max_split_sources)))
-    # At most distinct_edges / threshold <= max_split_sources rows.
-    split = stats.where(F.col("targets") > threshold).select(
-        *by, "src", F.ceil(F.col("targets") / F.lit(threshold)).cast("int").alias("n_buckets")
-    )
-    split = F.broadcast(split)
+    split = cut_lineage(split_sources(stats, min_split_targets).select(*by, "src", "n_buckets"))
     bucket = F.when(F.col("n_buckets").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64("dst"), F.col("n_buckets")).cast("int")
     )
@@ -118,12 +120,12 @@ def prepare_graph(
         spark.sparkContext.defaultParallelism, math.ceil(distinct_edges / EDGES_PER_PARTITION)
     )
     salted = (
-        weighted.join(split, [*by, "src"], "left")
+        join_small(weighted, split, [*by, "src"], "left")
         .select(*by, "src", bucket.alias("bucket"), "dst", "mult")
         .repartition(parts, *by, "src", "bucket")
         .sortWithinPartitions(*by, "src", "bucket")
     )
-    sources = stats.join(split, [*by, "src"], "left").select(
+    sources = join_small(stats, split, [*by, "src"], "left").select(
         *by,
         F.col("src").alias("node"),
         F.col("out_degree"),
@@ -238,6 +240,7 @@ def iterate(
     until: Callable[[int, DataFrame, DataFrame], bool] | None = None,
     keys: Sequence[str] = (),
     track_change: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Apply ``iterations`` synchronous steps; each state is checkpointed.
 
@@ -246,6 +249,7 @@ def iterate(
     sees every new state (step numbers from 1) and may return a replacement,
     for example the state as read back from a stored table.  ``until`` ends
     the loop early when it returns True for (step, previous, new).
+    ``stored`` says that ``state`` is a checkpoint already.
     """
     check_iterations(iterations)
     check_damping(damping)
@@ -256,7 +260,7 @@ def iterate(
         total = state.agg(F.max(iterations)).first()[0] or 0
     else:
         total = iterations
-    state = cut_lineage(state)
+    state = state if stored else cut_lineage(state)
     finished: list[DataFrame] = []
     for k in range(1, total + 1):
         if isinstance(iterations, str):

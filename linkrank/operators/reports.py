@@ -173,7 +173,7 @@ def untitled_line_report(lines: DataFrame) -> DataFrame:
     value = F.col("value")
     reason = (
         F.when(value.isNull(), F.lit("null"))
-        .when(value.rlike(r"^[\x00-\x20]*$"), F.lit("blank"))
+        .when(value.rlike(r"\A[\x00-\x20]*\z"), F.lit("blank"))
         .when(value.rlike(r"(?i)<title"), F.lit("title_variant"))
         .otherwise(F.lit("no_title"))
     )
@@ -194,7 +194,9 @@ def redelivered_lines(lines: DataFrame) -> DataFrame:
     row is reduced to a SHA-256 fingerprint of all its columns before the
     shuffle, so only ids and digests move, never the line texts.
     """
-    fingerprint = F.sha2(F.to_json(F.struct(*lines.columns)), 256)
+    # JSON leaves nulls out and would cut time stamps to milliseconds.
+    exact = [F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in lines.dtypes]
+    fingerprint = F.sha2(F.to_json(F.struct(*exact)), 256)
     return (
         lines.select("line_id", fingerprint.alias("_fp"))
         .groupBy("line_id")

@@ -17,8 +17,8 @@ from linkrank.operators import graph as graph_ops
 from linkrank.operators import rank as rank_ops
 from linkrank.operators.order import sort_ranks as sort_state
 from linkrank.plans import DEFAULT_DUMP
-from linkrank.plans.ranking import ParsedDump, parse_dump, rank_parsed
-from linkrank.session import scratch_path
+from linkrank.plans.ranking import ParsedDump, initial_ranks, parse_dump, rank_parsed
+from linkrank.session import cut_lineage, require_new_path, scratch_path
 from linkrank.sources.dump import dump_lines, loaded_lines
 from linkrank.sources.ranking_file import read_ranking_file, write_ranking_file
 from linkrank.sources.state_store import read_state, snapshot_state as store_and_read, write_state
@@ -29,8 +29,8 @@ def _raw_lines(spark: SparkSession, tables_dir: str, dump: str) -> DataFrame:
     return loaded_lines(spark, tables_dir).where(F.col("dump_name") == F.lit(dump)).select("line_id", "value")
 
 
-def parsed_dump(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP) -> ParsedDump:
-    return parse_dump(_raw_lines(spark, tables_dir, dump))
+def parsed_dump(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP, stored: bool = True) -> ParsedDump:
+    return parse_dump(_raw_lines(spark, tables_dir, dump), stored=stored)
 
 
 def read_dump_lines(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP) -> DataFrame:
@@ -40,32 +40,32 @@ def read_dump_lines(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DU
 
 def parse_pages(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP) -> DataFrame:
     """Page records: ``line_id, node, links`` for every titled line."""
-    return parsed_dump(spark, tables_dir, dump).records
+    return parsed_dump(spark, tables_dir, dump, stored=False).records
 
 
 def extract_edges(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP) -> DataFrame:
     """Every link occurrence of titled lines: ``src, dst``."""
-    return parsed_dump(spark, tables_dir, dump).edges()
+    return parsed_dump(spark, tables_dir, dump, stored=False).edges()
 
 
 def distinct_nodes(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP) -> DataFrame:
     """Every distinct title or link of any line: ``node``."""
-    return graph_ops.distinct_nodes(parsed_dump(spark, tables_dir, dump).parsed)
+    return graph_ops.distinct_nodes(parsed_dump(spark, tables_dir, dump, stored=False).parsed)
 
 
 def count_nodes(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP) -> DataFrame:
     """The exact number of distinct names ``N``: one row ``n_nodes``."""
-    return parsed_dump(spark, tables_dir, dump).n_nodes()
+    return parsed_dump(spark, tables_dir, dump, stored=False).n_nodes()
 
 
 def build_adjacency(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP) -> DataFrame:
     """One row per titled page with all its links: ``node, links``."""
-    return graph_ops.build_adjacency(parsed_dump(spark, tables_dir, dump).records)
+    return graph_ops.build_adjacency(parsed_dump(spark, tables_dir, dump, stored=False).records)
 
 
-def _initial_state(dump: ParsedDump) -> DataFrame:
+def _initial_state(dump: ParsedDump, n_nodes: DataFrame | None = None) -> DataFrame:
     adjacency = graph_ops.build_adjacency(dump.records)
-    return rank_ops.init_ranks(adjacency, dump.n_nodes())
+    return rank_ops.init_ranks(adjacency, dump.n_nodes() if n_nodes is None else n_nodes)
 
 
 def init_ranks(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP) -> DataFrame:
@@ -75,7 +75,12 @@ def init_ranks(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP) -
 
 def rank_contributions(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP) -> DataFrame:
     """The shares of the initial state: ``src, dst, out_degree, share``."""
-    return rank_ops.rank_contributions(init_ranks(spark, tables_dir, dump))
+    parsed = parsed_dump(spark, tables_dir, dump)
+    # Degrees are stored, so the join shuffles both sides and a portal page's edges can be split.
+    degrees = cut_lineage(parsed.edges().groupBy("src").agg(F.count(F.lit(1)).cast("int").alias("out_degree")))
+    ranks = initial_ranks(parsed).select(F.col("node").alias("src"), "rank")
+    shares = degrees.join(ranks, "src").select("src", "out_degree", (F.col("rank") / F.col("out_degree")).alias("share"))
+    return parsed.edges().join(cut_lineage(shares), "src").select("src", "dst", "out_degree", "share")
 
 
 def rank_step(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP,
@@ -152,7 +157,7 @@ def _step_delta(k: int, after: DataFrame) -> DataFrame:
 
 def rank_step_deltas(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP,
                      iterations: int = DEFAULT_ITERATIONS, damping: float = DEFAULT_DAMPING) -> DataFrame:
-    """Per step: ``step, nodes, total_rank, max_change`` (a node new at a step changes by 0)."""
+    """Per step: ``step, nodes, total_rank, max_change`` (a node absent before a step changes by 0 in it)."""
     deltas: list[DataFrame] = []
 
     def record(k: int, new: DataFrame) -> None:
@@ -179,7 +184,7 @@ def rank_until_converged(spark: SparkSession, tables_dir: str, dump: str = DEFAU
     def converged(k: int, before: DataFrame, after: DataFrame) -> bool:
         done["steps"] = k
         largest = after.agg(F.max("change")).first()[0]
-        return largest is not None and largest < epsilon
+        return largest is None or largest < epsilon
 
     final = _final_ranks(spark, tables_dir, dump, max_steps, damping, until=converged, track_change=True)
     return final.select("node", "rank", F.lit(done["steps"]).cast("int").alias("steps"))
@@ -189,6 +194,7 @@ def rank_dump(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP,
               output: str | None = None, iterations: int = DEFAULT_ITERATIONS,
               damping: float = DEFAULT_DAMPING) -> DataFrame:
     """Rank every node of the dump and write the ranking file: ``node, rank``, highest first."""
+    require_new_path(spark, output)
     ranking = sort_state(_final_ranks(spark, tables_dir, dump, iterations, damping))
     write_ranking_file(ranking, output or scratch_path(spark, "ranking"))
     return ranking.select("node", "rank")
@@ -197,10 +203,11 @@ def rank_dump(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP,
 def build_initial_state(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP,
                         path: str | None = None) -> DataFrame:
     """Store the initial state with N for the rank steps: ``node, rank, links, n_nodes``."""
+    require_new_path(spark, path)
     dump_ = parsed_dump(spark, tables_dir, dump)
     n = dump_.n_nodes().first()[0]
     print(f"Number of nodes: {n}")
-    state = _initial_state(dump_).withColumn("n_nodes", F.lit(n).cast("long"))
+    state = _initial_state(dump_, spark.range(1).select(F.lit(n).alias("n_nodes"))).withColumn("n_nodes", F.lit(n).cast("long"))
     return store_and_read(state, path or scratch_path(spark, "state0"))
 
 
@@ -227,9 +234,10 @@ def write_final_ranking(spark: SparkSession, tables_dir: str, dump: str = DEFAUL
     ``source`` is the stored state after the last step; without it the dump is
     ranked and its final state stored first.
     """
+    require_new_path(spark, output)
     if source is None:
         source = scratch_path(spark, "final-state")
-        write_state(iterate_ranks(spark, tables_dir, dump), source)
+        write_state(_final_ranks(spark, tables_dir, dump).select("node", "rank"), source)
     ranking = sort_state(read_state(spark, source).select("node", "rank"))
     write_ranking_file(ranking, output or scratch_path(spark, "ranking"))
     return ranking

@@ -34,7 +34,7 @@ from linkrank.operators.rank import (
     prepare_graph,
     release,
 )
-from linkrank.session import cut_lineage
+from linkrank.session import cut_lineage, require_new_path
 from linkrank.sources.ranking_file import write_ranking_file
 
 
@@ -53,10 +53,15 @@ class ParsedDump:
         return extract_edges(self.records, self.by)
 
 
-def parse_dump(lines: DataFrame, by: Sequence[str] = ()) -> ParsedDump:
-    """Parse ``lines`` (``by..., line_id, value``), drop copies of a line and store it."""
+def parse_dump(lines: DataFrame, by: Sequence[str] = (), stored: bool = True) -> ParsedDump:
+    """Parse ``lines`` (``by..., line_id, value``) and drop copies of a line.
+
+    The result is stored for jobs that read it more than once.
+    """
     by = tuple(by)
-    parsed = cut_lineage(parse_lines(lines, by, dedupe=True))
+    parsed = parse_lines(lines, by, dedupe=True)
+    if stored:
+        parsed = cut_lineage(parsed)
     return ParsedDump(by=by, parsed=parsed, records=records_from_parsed(parsed, by))
 
 
@@ -94,13 +99,15 @@ def rank_parsed(
     on_step: Callable[[int, DataFrame], DataFrame | None] | None = None,
     until: Callable[[int, DataFrame, DataFrame], bool] | None = None,
     track_change: bool = False,
+    on_graph: Callable[[RankGraph], None] | None = None,
     **graph_options,
 ) -> RankRun:
     """Run the steps on a parsed dump.
 
     ``runs`` (one row per run: ``by..., keys..., carry...``) ranks the same
     graph several times with per-run parameters, for example a per-run
-    ``damping`` and ``iterations`` named by those arguments.
+    ``damping`` and ``iterations`` named by those arguments.  ``on_graph``
+    sees the stored graph while its edges are held.
     """
     check_damping(damping)
     check_iterations(iterations)
@@ -108,10 +115,12 @@ def rank_parsed(
     if isinstance(iterations, str) and iterations not in carry:
         carry.append(iterations)
     graph = prepare_graph(dump.edges(), dump.by, **graph_options)
+    if on_graph is not None:
+        on_graph(graph)
     seeded = initial_ranks(dump, runs)
     initial = cut_lineage(engine_state(graph, seeded, carry=carry, keys=keys))
     final = iterate(graph, initial, iterations, damping, carry=carry, on_step=on_step, until=until, keys=keys,
-                    track_change=track_change)
+                    track_change=track_change, stored=True)
     # The final state is stored, so the held edges are no longer needed.
     release(graph)
     return RankRun(dump=dump, graph=graph, initial=initial, final=final)
@@ -142,6 +151,7 @@ def rank_dump(
     ``node<TAB>rank`` text file (an existing path is an error).  The
     returned rows come in ranking order.
     """
+    require_new_path(lines.sparkSession, output)
     run = rank_lines(lines, iterations, damping)
     ranking = sort_ranks(run.final, limit=limit)
     if output is not None:

@@ -8,19 +8,19 @@ the dump's stored graph and keep separate rank states.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank import DEFAULT_DAMPING, DEFAULT_ITERATIONS
 from linkrank.functions import legacy as legacy_fmt
 from linkrank.operators.common import join_small
 from linkrank.operators.order import sort_ranks
-from linkrank.operators.rank import engine_state, graph_from_state, iterate, release
-from linkrank.operators.reports import node_degrees
+from linkrank.operators.rank import RankGraph, engine_state, graph_from_state, iterate, release
 from linkrank.plans.ranking import ParsedDump, parse_dump, rank_parsed
 from linkrank.session import cut_lineage, scratch_path
 from linkrank.sources.dump import loaded_lines
 from linkrank.sources.tables import read_table
+from linkrank.sources.versioned import exists, next_version, publish, published
 
 DUMP = ["dump_name"]
 
@@ -56,26 +56,29 @@ def dump_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         loaded_lines(spark, tables_dir).groupBy("dump_name").agg(F.count_distinct("line_id").alias("lines"))
     )
     dumps = _parsed_dumps(spark, tables_dir)
-    run = rank_parsed(dumps)
-    degrees = node_degrees(dumps.records, DUMP)
-    shape = degrees.groupBy("dump_name").agg(
-        F.sum(F.col("titled").cast("long")).alias("titled_pages"),
+    found: list[DataFrame] = []
+
+    def measure(graph: RankGraph) -> None:
+        mult = F.col("mult")
+        found.append(cut_lineage(graph.edges.groupBy("dump_name").agg(
+            F.sum(mult).alias("edges"),
+            F.count(F.lit(1)).alias("distinct_edges"),
+            F.sum(F.when(F.col("src") == F.col("dst"), mult).otherwise(0)).cast("long").alias("self_links"),
+        )))
+
+    run = rank_parsed(dumps, on_graph=measure)
+    pages = run.initial.groupBy("dump_name").agg(F.count(F.lit(1)).alias("titled_pages"))
+    shape = run.final.groupBy("dump_name").agg(
         F.count(F.lit(1)).alias("ranked_nodes"),
-        F.sum("out_degree").alias("edges"),
-        F.sum(F.when(F.col("out_degree") == 0, 1).otherwise(0)).cast("long").alias("no_out_links"),
-        F.max("out_degree").cast("long").alias("max_out_degree"),
-    )
-    pairs = dumps.edges().groupBy("dump_name", "src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    distinct = pairs.groupBy("dump_name").agg(
-        F.count(F.lit(1)).alias("distinct_edges"),
-        F.sum(F.when(F.col("src") == F.col("dst"), F.col("n")).otherwise(0)).cast("long").alias("self_links"),
+        F.sum((F.col("out_degree") == 0).cast("long")).alias("no_out_links"),
+        F.max("out_degree").alias("max_out_degree"),
+        F.sum("rank").alias("rank_sum"),
     )
-    rank_sum = run.final.groupBy("dump_name").agg(F.sum("rank").alias("rank_sum"))
     out = (
         lines.join(dumps.n_nodes(), "dump_name", "left")
+        .join(pages, "dump_name", "left")
         .join(shape, "dump_name", "left")
-        .join(distinct, "dump_name", "left")
-        .join(rank_sum, "dump_name", "left")
+        .join(found[0], "dump_name", "left")
     )
     zero = F.lit(0).cast("long")
     return out.select(
@@ -147,8 +150,8 @@ def _continue_runs(spark: SparkSession, state: DataFrame, runs: DataFrame, save_
 
     ``state``: ``run_id, node, rank, links`` at step ``s`` of each run;
     ``runs``: ``run_id, s, damping, iterations, top_k``.  Each new step's
-    typed state is appended to ``save_to`` (partitioned by run and step) so a
-    second stop can resume from it.
+    typed state is published whole in ``save_to``, so after a second stop
+    :func:`resume_stopped_runs` can go on from there.
     """
     runs = runs.withColumn("remaining", F.greatest(F.col("iterations") - F.col("s"), F.lit(0)))
     state = cut_lineage(state)
@@ -157,6 +160,7 @@ def _continue_runs(spark: SparkSession, state: DataFrame, runs: DataFrame, save_
     seeded = join_small(state.select("run_id", "node", "rank"), params, ["run_id"])
     initial = engine_state(graph, seeded, carry=["damping", "remaining", "s"])
     links = state.select("run_id", "node", "links")
+    first = next_version(spark, save_to)
 
     def save(k: int, new: DataFrame) -> None:
         # rows of runs still running at step k are the new state of step s + k
@@ -169,7 +173,7 @@ def _continue_runs(spark: SparkSession, state: DataFrame, runs: DataFrame, save_
             F.coalesce("links", F.array().cast("array<string>")).alias("links"),
             F.current_timestamp().alias("written_at"),
         )
-        typed.write.mode("append").partitionBy("run_id", "step").parquet(save_to)
+        publish(typed, save_to, first + k, ["run_id", "step"])
 
     final = iterate(graph, initial, "remaining", "damping", carry=["damping", "s"], on_step=save)
     release(graph)
@@ -177,14 +181,25 @@ def _continue_runs(spark: SparkSession, state: DataFrame, runs: DataFrame, save_
 
 
 def resume_stopped_runs(spark: SparkSession, tables_dir: str, save_to: str | None = None) -> DataFrame:
-    """Finish stopped runs from their last complete saved state: ``run_id, position, node, rank``."""
+    """Finish stopped runs from their last complete saved state: ``run_id, position, node, rank``.
+
+    Every new step is saved in ``save_to``.  Given the same folder after
+    another stop, each run goes on from its last step finished there.
+    """
+    save_to = save_to or scratch_path(spark, "resumed-state")
     runs = _runs(spark, tables_dir, "stopped").where(F.col("last_complete_step").isNotNull()).select(
         "run_id", F.col("last_complete_step").alias("s"), "damping", "iterations", "top_k"
     )
-    saved = read_table(spark, tables_dir, "rank_checkpoints").select("run_id", "step", "node", "rank", "links")
+    columns = ["run_id", "step", "node", "rank", "links"]
+    saved = read_table(spark, tables_dir, "rank_checkpoints").select(*columns)
+    if exists(spark, save_to):
+        resumed = published(spark, save_to).select(*columns)
+        last = cut_lineage(resumed.groupBy("run_id").agg(F.max("step").alias("resumed_step")))
+        runs = cut_lineage(runs.join(last, "run_id", "left").withColumn("s", F.greatest("s", "resumed_step")).drop("resumed_step"))
+        saved = join_small(saved, last, ["run_id"], "left_anti").unionByName(resumed)
     at_last = join_small(saved, runs.select("run_id", "s"), ["run_id"]).where(F.col("step") == F.col("s"))
     state = at_last.dropDuplicates(["run_id", "node"]).select("run_id", "node", "rank", "links")
-    return _continue_runs(spark, state, runs, save_to or scratch_path(spark, "resumed-state"))
+    return _continue_runs(spark, state, runs, save_to)
 
 
 def checkpoint_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,9 +233,7 @@ def decode_legacy_state(spark: SparkSession, tables_dir: str, quarantine: str |
 
     Returns ``run_id, step, file_name, line_no, node, rank, links``.
     """
-    lines = read_table(spark, tables_dir, "legacy_state_lines").dropDuplicates(
-        ["run_id", "step", "file_name", "line_no"]
-    )
+    lines = read_table(spark, tables_dir, "legacy_state_lines")
     good, bad = split_legacy_lines(lines)
     bad.write.mode("errorifexists").parquet(quarantine or scratch_path(spark, "legacy-quarantine"))
     return good
@@ -249,9 +262,7 @@ def resume_legacy_runs(spark: SparkSession, tables_dir: str, save_to: str | None
     runs = _runs(spark, tables_dir, "stopped").where(F.col("last_complete_step").isNotNull()).select(
         "run_id", F.col("last_complete_step").alias("s"), "damping", "iterations", "top_k"
     )
-    lines = read_table(spark, tables_dir, "legacy_state_lines").dropDuplicates(
-        ["run_id", "step", "file_name", "line_no"]
-    )
+    lines = read_table(spark, tables_dir, "legacy_state_lines")
     lines = join_small(lines, runs.select("run_id", "s"), ["run_id"]).where(F.col("step") == F.col("s"))
     good, bad = split_legacy_lines(lines.drop("s"))
     bad.write.mode("errorifexists").parquet(quarantine or scratch_path(spark, "legacy-quarantine"))
@@ -265,15 +276,12 @@ def resume_legacy_runs(spark: SparkSession, tables_dir: str, save_to: str | None
 def top_ranked_each_dump(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The first ``k`` nodes of every dump's ranking: ``dump_name, position, node, rank``.
 
-    The limit is a literal, so Spark keeps at most ``k`` rows per dump in each
-    task before the shuffle; no dump's whole ranking meets in one task.
+    Positions come from a range-partitioned sort, so no dump's ranking meets
+    in one task, however large ``k`` is.
     """
     if k < 0:
         raise ValueError(f"k must be >= 0, got {k}")
-    ranks = rank_each_dump(spark, tables_dir)
-    order = Window.partitionBy("dump_name").orderBy(F.col("rank").desc(), F.col("node").asc())
-    ranked = ranks.withColumn("position", F.row_number().over(order).cast("long"))
-    return ranked.where(F.col("position") <= F.lit(k)).select("dump_name", "position", "node", "rank")
+    return sort_ranks(rank_each_dump(spark, tables_dir), by=DUMP, limit=k)
 
 
 def category_rank_summary(spark: SparkSession, tables_dir: str, dump: str = "selwiki-20261201",

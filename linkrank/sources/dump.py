@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.operators.common import join_small
+from linkrank.session import cut_lineage
 from linkrank.sources.tables import read_table
 
 DUMP_TABLE = "wiki_dump"
@@ -43,8 +45,7 @@ def dump_lines(
     """One row per distinct ``line_id`` of dump ``dump`` (all dumps if None).
 
     A null ``value`` becomes ``''``.  The dump filter reaches the Parquet scan;
-    removing copies is an aggregate on ``line_id`` whose partial step runs
-    before the shuffle.
+    only lines delivered more than once go through copy removal.
     """
     lines = loaded_lines(spark, tables_dir)
     if dump is not None:
@@ -55,7 +56,12 @@ def dump_lines(
 def distinct_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep one row per ``line_id`` (rows equal in it are copies); null value as ''."""
     wanted = list(dict.fromkeys(["line_id", *columns]))
-    out = lines.select(*wanted).dropDuplicates(["line_id"])
+    lines = lines.select(*wanted)
+    # Found on the ids alone, so the text of other lines is neither shuffled nor sorted.
+    repeated = cut_lineage(lines.groupBy("line_id").count().where("count > 1").select("line_id"))
+    out = join_small(lines, repeated, ["line_id"], "left_anti").union(
+        join_small(lines, repeated, ["line_id"], "left_semi").dropDuplicates(["line_id"])
+    )
     if "value" in wanted:
         out = out.withColumn("value", F.coalesce(F.col("value"), F.lit("")))
     return out.select(*columns)

@@ -39,7 +39,10 @@ def write_ranking_file(ranking: DataFrame, path: str, single_file: bool = True)
 def read_ranking_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a ranking file back: ``line_no`` (1-based file order), ``node``, ``rank``."""
     raw = spark.read.text(path)
-    numbered = with_positions(raw, order_by=None, position="line_no")
+    # Part files hold the ranking in the order of their names.
+    order = [F.col("_metadata.file_name"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
+    placed = raw.select("value", *[c.alias(f"_{i}") for i, c in enumerate(order)])
+    numbered = with_positions(placed, [F.col(f"_{i}") for i in range(len(order))], position="line_no")
     value = F.col("value")
     # Everything after the last tab is the rank; the node is the text before it.
     rank_text = F.regexp_extract(value, r"\t([^\t]*)$", 1)

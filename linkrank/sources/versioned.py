@@ -1,52 +1,77 @@
-"""Versioned result tables: publish by appending a version, read the latest.
+"""Versioned result tables: publish whole versions, read only finished ones.
 
 A job that keeps a result current (a count per dump, a ranking per dump, an
-adjacency bucket) never deletes or overwrites files.  Each publication is a
-new ``version`` partition under the table's other partition keys, committed
-whole by the file committer; a reader takes, for every key, the rows of its
-highest version.  Readers therefore see each key's result either entirely old
-or entirely new.
+adjacency bucket) never deletes or overwrites files.  Each publication writes
+its rows as a new attempt at a version and then one row to a commit table;
+readers take committed attempts only.  A publication that stops half-way is
+never seen, and one that is replayed replaces the version instead of adding to
+it.  Several tables published together share the commit row, so they become
+visible together.  The commit row also keeps each table's schema, so key values
+come back as they were written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import time
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkrank.operators.common import join_small
+from linkrank.session import path_exists
 
 VERSION = "version"
+ATTEMPT = "attempt"
+MAIN = "rows"
+_COMMITS = "version long, attempt string, table string, schema string"
 
 
-def publish(df: DataFrame, path: str, version: int, keys: Sequence[str] = ()) -> None:
-    """Append ``df`` as version ``version`` of the keys it holds."""
-    df.withColumn(VERSION, F.lit(int(version)).cast("long")).write.mode("append").partitionBy(
-        *keys, VERSION
-    ).parquet(path)
+def publish(
+    df: DataFrame, path: str, version: int, keys: Sequence[str] = (), beside: Mapping[str, tuple[DataFrame, Sequence[str]]] | None = None
+) -> None:
+    """Publish ``df`` as version ``version`` of the keys it holds.
+
+    ``beside`` names further tables of ``path``, each with its partition keys,
+    that become visible in the same moment.
+    """
+    # Later attempts sort after earlier ones.
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    commits = []
+    for name, (table, by) in {**(beside or {}), MAIN: (df, keys)}.items():
+        stored = table.withColumn(VERSION, F.lit(int(version)).cast("long")).withColumn(ATTEMPT, F.lit(attempt))
+        stored.write.mode("append").partitionBy(VERSION, ATTEMPT, *by).parquet(f"{path}/{name}")
+        commits.append((int(version), attempt, name, stored.schema.json()))
+    df.sparkSession.createDataFrame(commits, _COMMITS).coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
+def _commits(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.schema(_COMMITS).parquet(f"{path}/commits").where(F.col("table") == name)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+    """Whether anything was published; storage errors are raised, not taken for a missing table."""
+    return path_exists(spark, f"{path}/commits")
+
+
+def published(spark: SparkSession, path: str, name: str = MAIN) -> DataFrame:
+    """All rows of every committed version, with the column ``version``."""
+    commits = _commits(spark, path, name)
+    schema = StructType.fromJson(json.loads(commits.orderBy(F.desc(ATTEMPT)).first()["schema"]))
+    last = commits.groupBy(VERSION).agg(F.max(ATTEMPT).alias(ATTEMPT))
+    return join_small(spark.read.schema(schema).parquet(f"{path}/{name}"), last, [VERSION, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
 def latest(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
-    """The rows of the highest version of every key (of the whole table without keys)."""
+    """The rows of the highest committed version of every key (of the whole table without keys)."""
     keys = list(keys)
-    table = spark.read.parquet(path)
-    newest = table.groupBy(*keys).agg(F.max(VERSION).alias(VERSION)) if keys else table.agg(
-        F.max(VERSION).alias(VERSION)
-    )
-    return join_small(table, newest, [*keys, VERSION], "left_semi").drop(VERSION)
+    table = published(spark, path)
+    newest = table.groupBy(*keys) if keys else _commits(spark, path, MAIN).groupBy()
+    return join_small(table, newest.agg(F.max(VERSION).alias(VERSION)), [*keys, VERSION], "left_semi").drop(VERSION)
 
 
 def next_version(spark: SparkSession, path: str) -> int:
-    if not exists(spark, path):
-        return 0
-    top = spark.read.parquet(path).agg(F.max(VERSION)).first()[0]
-    return 0 if top is None else int(top) + 1
+    return int(_commits(spark, path, MAIN).agg(F.max(VERSION)).first()[0]) + 1 if exists(spark, path) else 0

@@ -69,9 +69,9 @@ def stream_count_nodes(spark: SparkSession, tables_dir: str, output: str | None
     lines = stream_table(spark, tables_dir, "wiki_dump")
     value = F.coalesce(F.col("value"), F.lit(""))
     names = lines.select(
-        "dump_name", F.explode(F.concat(all_titles(value), line_links(value))).alias("node")
+        "dump_name", F.explode_outer(F.concat(all_titles(value), line_links(value))).alias("node")
     ).dropDuplicates(["dump_name", "node"])
-    counts = names.groupBy("dump_name").agg(F.count(F.lit(1)).alias("n_nodes"))
+    counts = names.groupBy("dump_name").agg(F.count("node").alias("n_nodes"))  # 0 for a dump without names
     _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_whole(output)), checkpoint)
     return latest(spark, output).select("dump_name", "n_nodes")
 
@@ -108,9 +108,11 @@ def stream_rank_dump(spark: SparkSession, tables_dir: str, output: str | None =
     received = f"{output}-lines"
 
     def publish_rankings(batch: DataFrame, batch_id: int) -> None:
-        batch.select("dump_name", "line_id", "value").write.mode("append").parquet(received)
+        arrived = batch.select("line_id", "value", "dump_name")
+        arrived.write.mode("append").partitionBy("dump_name").parquet(received)
         touched = batch.select("dump_name").distinct()
-        lines = join_small(spark.read.parquet(received), touched, ["dump_name"], "left_semi")
+        # The given schema keeps dump names strings; copies, replayed ones too, go while parsing.
+        lines = join_small(spark.read.schema(arrived.schema).parquet(received), touched, ["dump_name"], "left_semi")
         run = rank_parsed(parse_dump(lines, ["dump_name"]), iterations, damping)
         publish(run.final.select("node", "rank", "dump_name"), output, batch_id, ["dump_name"])
 

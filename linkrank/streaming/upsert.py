@@ -3,53 +3,84 @@
 Lines are merged in batches of one load day (``loaded_at`` date, lines
 without a load time last).  The table is partitioned by dump and by a hash
 bucket of the node, and each batch publishes new versions of only the
-buckets it touches (see ``linkrank.sources.versioned``).  The
-``line_id`` values merged are recorded beside the table; a line merged once is
-never merged again, so a rerun adds nothing twice.
+buckets it touches (see ``linkrank.sources.versioned``).  The ``line_id``
+values a batch merged are published in the same moment as its links; a line
+merged once is never merged again, so a rerun adds nothing twice.
+
+Buckets hold about ``NODES_PER_BUCKET`` nodes.  When the table outgrows them it
+is published once with more buckets; readers take the newest layout.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import build_adjacency, parse_pages
 from linkrank.session import cut_lineage, scratch_path
 from linkrank.sources.dump import loaded_lines
-from linkrank.sources.versioned import exists, latest, next_version, publish
+from linkrank.sources.versioned import exists, latest, next_version, publish, published
 
-NODE_BUCKETS = 64
+NODES_PER_BUCKET = 50_000
 KEY = ["dump_name", "node"]
+LAYOUT = ["buckets", "dump_name", "bucket"]
+MERGED = "merged_lines"
 
 
-def _batch_keys(lines: DataFrame) -> list:
+def _load_days(lines: DataFrame) -> list[date | None]:
     """Load days present, in order, with the lines without a load time last."""
     days = [r[0] for r in lines.select(F.to_date("loaded_at").alias("d")).distinct().collect()]
-    return sorted((d for d in days if d is not None)) + ([None] if None in days else [])
+    return sorted(d for d in days if d is not None) + ([None] if None in days else [])
+
+
+def _loaded_on(day: date | None) -> Column:
+    """A range of load times, which the scan can use to skip data."""
+    loaded = F.col("loaded_at")
+    if day is None:
+        return loaded.isNull()
+    return (loaded >= F.lit(day).cast("timestamp")) & (loaded < F.lit(day + timedelta(days=1)).cast("timestamp"))
+
+
+def _current(spark: SparkSession, table: str) -> tuple[DataFrame, int]:
+    """The table's rows in their newest layout, and its number of buckets."""
+    rows = latest(spark, table, LAYOUT)
+    buckets = rows.agg(F.max("buckets")).first()[0] or 1
+    return rows.where(F.col("buckets") == buckets), buckets
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, table: str, merged_ids: str, version: int,
-                buckets: int = NODE_BUCKETS) -> None:
-    """Merge one batch of lines (``dump_name, line_id, value``) into ``table``.
+def merge_batch(spark: SparkSession, batch: DataFrame, table: str, version: int, day: date | None = None,
+                nodes_per_bucket: int = NODES_PER_BUCKET) -> None:
+    """Merge the lines of one load day (``dump_name, line_id, value``) into ``table``.
 
-    The buckets the batch touches are published as a new version; untouched
-    buckets keep their current version.
+    Only line ids merged for the same day are compared, since copies of a line
+    are equal in every column.
     """
     batch = batch.dropDuplicates(["line_id"])
-    if exists(spark, merged_ids):
-        batch = batch.join(spark.read.parquet(merged_ids), ["dump_name", "line_id"], "left_anti")
+    stored = exists(spark, table)
+    loaded = str(day)
+    if stored:
+        merged = published(spark, table, MERGED).where(F.col("loaded") == loaded).select("dump_name", "line_id")
+        batch = batch.join(merged, ["dump_name", "line_id"], "left_anti")
     batch = cut_lineage(batch)
-    fresh = build_adjacency(parse_pages(batch, ["dump_name"]), ["dump_name"]).withColumn(
-        "bucket", F.pmod(F.xxhash64("node"), F.lit(buckets)).cast("int")
-    )
-    if exists(spark, table):
-        touched = fresh.select("dump_name", "bucket").distinct()
-        current = latest(spark, table, ["dump_name", "bucket"]).join(touched, ["dump_name", "bucket"], "left_semi")
-        fresh = current.select("dump_name", "bucket", "node", "links").unionByName(
-            fresh.select("dump_name", "bucket", "node", "links")
-        ).groupBy("dump_name", "bucket", "node").agg(F.sort_array(F.flatten(F.collect_list("links"))).alias("links"))
-    publish(fresh.select("node", "links", "dump_name", "bucket"), table, version, ["dump_name", "bucket"])
-    batch.select("dump_name", "line_id").write.mode("append").parquet(merged_ids)
+    fresh = build_adjacency(parse_pages(batch, ["dump_name"]), ["dump_name"]).select("dump_name", "node", "links")
+    current, buckets = _current(spark, table) if stored else (None, 1)
+    nodes = fresh.count() + (current.count() if stored else 0)
+    grown = buckets
+    while grown * nodes_per_bucket < nodes:
+        grown *= 2
+    bucket = F.pmod(F.xxhash64("node"), F.lit(grown)).cast("int").alias("bucket")
+    fresh = fresh.select("dump_name", bucket, "node", "links")
+    if stored:
+        if grown == buckets:
+            touched = fresh.select("dump_name", "bucket").distinct()
+            current = current.join(touched, ["dump_name", "bucket"], "left_semi")
+        fresh = current.select("dump_name", bucket, "node", "links").unionByName(fresh).groupBy("dump_name", "bucket", "node").agg(
+            F.sort_array(F.flatten(F.collect_list("links"))).alias("links")
+        )
+    ids = batch.select("dump_name", "line_id", F.lit(loaded).alias("loaded"))
+    publish(fresh.withColumn("buckets", F.lit(grown)), table, version, LAYOUT, {MERGED: (ids, ["loaded"])})
 
 
 def upsert_adjacency(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -58,14 +89,11 @@ def upsert_adjacency(spark: SparkSession, tables_dir: str, table: str | None = N
     Returns the current table: ``dump_name, node, links``.
     """
     table = table or scratch_path(spark, "adjacency")
-    merged_ids = f"{table}-merged-lines"
     lines = loaded_lines(spark, tables_dir).select("dump_name", "line_id", "loaded_at", "value")
     version = next_version(spark, table)
-    for day in _batch_keys(lines):
-        if day is None:
-            batch = lines.where(F.col("loaded_at").isNull())
-        else:
-            batch = lines.where(F.to_date("loaded_at") == F.lit(day))
-        merge_batch(spark, batch.select("dump_name", "line_id", "value"), table, merged_ids, version)
+    for day in _load_days(lines):
+        merge_batch(spark, lines.where(_loaded_on(day)).select("dump_name", "line_id", "value"), table, version, day)
         version += 1
-    return latest(spark, table, ["dump_name", "bucket"]).select("dump_name", "node", "links")
+    if not exists(spark, table):
+        return build_adjacency(parse_pages(lines, ["dump_name"]), ["dump_name"]).select("dump_name", "node", "links")
+    return _current(spark, table)[0].select("dump_name", "node", "links")

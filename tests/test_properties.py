@@ -122,7 +122,7 @@ def test_split_hub_sources_give_the_same_ranks(lines_of):
     texts = ["<title>Hub</title> " + " ".join(f"[[T{i}]]" for i in range(60)) + " [[T1]] [[Hub]]"]
     texts += [f"<title>T{i}</title> [[Hub]] [[T{(i * 7) % 60}]]" for i in range(60)]
     plain = {r["node"]: r["rank"] for r in rank_lines(lines_of(texts)).final.collect()}
-    run = rank_lines(lines_of(texts), min_split_targets=4, max_split_sources=100)
+    run = rank_lines(lines_of(texts), min_split_targets=4)
     assert run.graph.sources.where("n_buckets > 1").count() >= 1
     split = {r["node"]: r["rank"] for r in run.final.collect()}
     assert plain.keys() == split.keys()
