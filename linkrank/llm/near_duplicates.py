@@ -7,9 +7,10 @@ values the posterior of its similarity decides whether it can still reach the
 threshold, and only pairs that survive all batches are compared on their full
 sets.
 
-A bucket is never expanded into all its pairs.  Its members meet a hub, linked
-documents merge into components, and only members still apart from the rest of
-their bucket meet further hubs, until a pass links nothing new.
+A bucket is never expanded into all its pairs.  First its members meet one hub,
+and linked documents merge into components.  Where a bucket still holds several
+components, the pairs whose signatures agree most and that would join all of
+them are compared next, until a pass links nothing new.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from linkrank.llm.storage import written
 HASHES = 144  # signature length
 BATCH = 24  # signature values looked at between two decisions
 MISS = 1e-4  # chance of losing a pair at the threshold, in banding and in each decision
-LATER_HUBS = 12  # different hubs that a document's buckets offer it after the first turn
-SMALL_BUCKET = 12  # members up to which a bucket's remaining pairs are all compared
+BLOCK = 256  # members of a bucket that are searched together for the closest pairs
+FORESTS = 3  # ways, without a pair in common, to join the components of a block
 
 
 def band_rows(similarity: float) -> int:
@@ -79,6 +80,83 @@ def _signatures(shingle_words: int):
     return run
 
 
+def _pairs_in_reach(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray, needed: list[int]):
+    """Which pairs of signatures, ``left[i]`` and ``right[j]``, may reach the threshold, and their matches."""
+    keep, matches = np.arange(len(i)), np.zeros(len(i), dtype=np.int64)
+    for k, least in enumerate(needed):
+        part = slice(k * BATCH, (k + 1) * BATCH)
+        matches[keep] += (left[i[keep], part] == right[j[keep], part]).sum(axis=1)
+        keep = keep[matches[keep] >= least]
+    return keep, matches[keep]
+
+
+def _signature_rows(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype="<u2").reshape(-1, HASHES)
+
+
+def _joining_pairs(parts: np.ndarray, signatures: np.ndarray, needed: list[int], rng: np.random.Generator) -> list[tuple[int, int]]:
+    """Pairs of members that would join the parts of a block, closest signatures first.
+
+    A little noise in the order lets a later pass try other pairs of about the same similarity.
+    """
+    i, j = np.triu_indices(len(parts), 1)
+    apart = parts[i] != parts[j]
+    i, j = i[apart], j[apart]
+    keep, matches = _pairs_in_reach(signatures, signatures, i, j, needed)
+    order = keep[np.argsort(rng.normal(scale=2, size=len(keep)) - matches)]
+    left = list(zip(i[order].tolist(), j[order].tolist()))
+    chosen = []
+    for _ in range(FORESTS):
+        parent = {p: p for p in set(parts.tolist())}
+        over = []
+        for x, y in left:
+            p, q = parts[x], parts[y]
+            while parent[p] != p:
+                parent[p] = p = parent[parent[p]]
+            while parent[q] != q:
+                parent[q] = q = parent[parent[q]]
+            if p == q:
+                over.append((x, y))
+            else:
+                parent[p] = q
+                chosen.append((x, y))
+        left = over
+    return chosen
+
+
+def _closest_pairs(similarity: float, turn: int):
+    """A function for mapInArrow over rows sorted by ``bucket`` and ``block``: pairs to compare next."""
+    needed = least_matches(similarity)
+
+    def pairs(rows: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        parts = rows.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+        signatures = _signature_rows(rows.column("signature"))
+        rng = np.random.default_rng(turn)
+        found = [
+            (start + x, start + y)
+            for start, end in zip(starts[:-1].tolist(), starts[1:].tolist())
+            for x, y in _joining_pairs(parts[start:end], signatures[start:end], needed, rng)
+        ]
+        ids = rows.column("id").combine_chunks()
+        sides = np.array(found, dtype=np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(sides[:, 0])), ids.take(pa.array(sides[:, 1]))], ["x", "y"])
+
+    def run(batches):
+        rows = None
+        for batch in batches:
+            new = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rows, new]) if rows else new
+            bucket, block = (rows.column(c).to_numpy() for c in ("bucket", "block"))
+            starts = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (block[1:] != block[:-1])][: len(bucket)])
+            if len(starts) > 1:  # the last block may go on in the next batch
+                yield pairs(rows, starts)
+                rows = rows.slice(starts[-1])
+        if rows:
+            yield pairs(rows, np.array([0, len(rows)]))
+
+    return run
+
+
 def _similar_pairs(shingle_words: int, similarity: float):
     """A function for mapInArrow: keep the pairs whose full sets reach the threshold."""
     needed = least_matches(similarity)
@@ -86,16 +164,8 @@ def _similar_pairs(shingle_words: int, similarity: float):
 
     def run(batches):
         for batch in batches:
-            keep = np.arange(batch.num_rows)
-            left, right = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype="<u2").reshape(-1, HASHES)
-                for c in ("signature_a", "signature_b")
-            )
-            matches = np.zeros(batch.num_rows, dtype=np.int64)
-            for k, least in enumerate(needed):
-                part = slice(k * BATCH, (k + 1) * BATCH)
-                matches[keep] += (left[keep, part] == right[keep, part]).sum(axis=1)
-                keep = keep[matches[keep] >= least]
+            each = np.arange(batch.num_rows)
+            keep, _ = _pairs_in_reach(_signature_rows(batch.column("signature_a")), _signature_rows(batch.column("signature_b")), each, each, needed)
             if len(keep):
                 rows = batch.take(pa.array(keep))
                 # The same hub stands in many pairs; its set is built once.
@@ -111,34 +181,25 @@ def _similar_pairs(shingle_words: int, similarity: float):
     return run
 
 
-def _hubs(members: DataFrame, turn: int) -> DataFrame:
-    """For each bucket that holds several components: a hub from the largest one.
+def _open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with their component and the bucket's size."""
+    placed = members.select("id", "bucket").join(roots.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", "bucket", F.coalesce("root", "id").alias("component")
+    )
+    sizes = placed.groupBy("bucket").agg(
+        F.count("*").alias("members"), F.min("component").alias("first"), F.max("component").alias("last")
+    )
+    return placed.join(sizes.where("first < last").select("bucket", "members"), "bucket")
+
 
-    The first turn prefers the same hub in all the buckets it shares, which
-    keeps candidates few.  Later ones, for the documents still apart, spread
-    over ``LATER_HUBS`` of them, and ``turn`` changes which.
-    """
-    order = F.xxhash64("id", F.lit(turn), F.pmod("bucket", F.lit(LATER_HUBS if turn else 1)))
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min(order).alias("o"), F.min_by("id", order).alias("hub"))
-    return parts.groupBy("bucket").agg(
-        F.count("*").alias("parts"),
-        F.sum("n").alias("members"),
-        F.max_by("component", F.struct("n", "o")).alias("hub_component"),
-        F.max_by("hub", F.struct("n", "o")).alias("hub"),
-    ).where("parts > 1")
-
-
-def _candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of documents in a shared bucket that are not yet in one component."""
-    met = members.join(written(_hubs(members, turn), "near-hubs"), "bucket")
-    pairs = met.where("component != hub_component").select("id", "hub")
-    if turn:
-        few = met.where(F.col("members") <= SMALL_BUCKET).groupBy("bucket").agg(
-            F.sort_array(F.collect_list(F.struct("id", "component"))).alias("m")
-        )
-        each = few.select("m", F.explode("m").alias("x")).select("x", F.explode("m").alias("y"))
-        pairs = pairs.union(each.where("x.id < y.id and x.component != y.component").select("x.id", "y.id"))
-    return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+def _next_pairs(members: DataFrame, signed: DataFrame, similarity: float, turn: int) -> DataFrame:
+    """Pairs that would join the components of each bucket; large buckets are searched in blocks, dealt anew each turn."""
+    block = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("members") / BLOCK))
+    rows = members.join(signed, "id").select("bucket", block.alias("block"), "id", "component", "signature")
+    id_type = rows.schema["id"].dataType.simpleString()
+    return rows.repartition("bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(
+        _closest_pairs(similarity, turn), f"x {id_type}, y {id_type}"
+    )
 
 
 def near_duplicate_groups(
@@ -176,33 +237,38 @@ def near_duplicate_groups(
         ),
         "near-bands",
     )
-    shared = written(bands.groupBy("bucket").count().where("count > 1").select("bucket"), "near-buckets")
-    members = written(bands.join(shared, "bucket"), "near-members")
-    active = members.select("id").distinct()
+    hubs = written(
+        bands.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id")).alias("hub")).where("n > 1").select("bucket", "hub"),
+        "near-hubs",
+    )
+    members = written(bands.join(hubs, "bucket"), "near-members")
     compared = written(
-        source.join(active, "id", "left_semi").join(signed.select("id", "signature"), "id").where("signature is not null").dropDuplicates(["id"]),
+        source.join(members.select("id").distinct(), "id", "left_semi")
+        .join(signed.select("id", "signature"), "id")
+        .where("signature is not null")
+        .dropDuplicates(["id"]),
         "near-compared",
     )
+    side = {s: compared.select(*[F.col(c).alias(f"{c}_{s}") for c in ("id", "signature", "text")]) for s in "ab"}
     roots = sets.select(F.col("id").alias("node"), F.col("id").alias("root")).limit(0)
+    pairs = members.where("id != hub").select(F.col("id").alias("x"), F.col("hub").alias("y"))
     turn = 0
     while True:
-        placed = members.join(roots, members["id"] == roots["node"], "left").select(
-            "id", "bucket", F.coalesce("root", "id").alias("component")
-        )
-        side = {s: compared.select(*[F.col(c).alias(f"{c}_{s}") for c in ("id", "signature", "text")]) for s in "ab"}
-        pairs = (
-            _candidates(placed, turn)
+        met = (
+            pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+            .distinct()
             .join(side["a"], F.col("a") == F.col("id_a"))
             .join(side["b"], F.col("b") == F.col("id_b"))
             .select("a", "b", "signature_a", "signature_b", "text_a", "text_b")
         )
-        links = written(pairs.mapInArrow(_similar_pairs(shingle_words, similarity), f"a {id_type}, b {id_type}"), "near-links")
-        if links.isEmpty():
-            if turn:
-                break
-        else:
+        links = written(met.mapInArrow(_similar_pairs(shingle_words, similarity), f"a {id_type}, b {id_type}"), "near-links")
+        if not links.isEmpty():
             roots = component_roots(links.select(F.col("a").alias("u"), F.col("b").alias("v")).union(roots.select("node", "root")))
+        elif turn:
+            break
         turn += 1
+        members = written(_open_buckets(members, roots), "near-members")
+        pairs = _next_pairs(members, compared.select("id", "signature"), similarity, turn)
     grouped = written(
         sets.join(roots, sets["id"] == roots["node"], "left").select("digest", F.coalesce("root", "id").alias("component")), "near-components"
     )
