@@ -12,7 +12,7 @@ import zlib
 import numpy as np
 import pytest
 
-from linkrank.llm import corpus_jobs
+from linkrank.llm import components, corpus_jobs, near_duplicates
 from linkrank.llm.components import component_roots
 from linkrank.llm.decontamination import contamination, drop_contaminated
 from linkrank.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups
@@ -67,8 +67,8 @@ def shingles(text, k):
     return {tuple(words[i : i + k]) for i in range(max(1, len(words) - k + 1))} if words else set()
 
 
-@pytest.mark.parametrize("k,threshold", [(3, 85), (5, 80)])
-def test_near_duplicates_match_all_pairs(spark, texts, k, threshold):
+def linked_groups(texts, k, threshold):
+    """Per text its number of shingles, its group by comparing all pairs, and whether it stays."""
     sets = {i: shingles(t, k) for i, t in enumerate(texts, 1)}
     group = {i: i for i in sets}
 
@@ -81,10 +81,22 @@ def test_near_duplicates_match_all_pairs(spark, texts, k, threshold):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
             a, b = sorted((root(a), root(b)))
             group[b] = a
+    return {i: (len(s), root(i), root(i) == i) for i, s in sets.items()}
+
+
+@pytest.mark.parametrize("k,threshold", [(3, 85), (5, 80)])
+def test_near_duplicates_match_all_pairs(spark, texts, k, threshold):
     got = near_duplicate_groups(documents(spark, texts), shingle_words=k, similarity=threshold / 100).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == {
-        i: (len(s), root(i), root(i) == i) for i, s in sets.items()
-    }
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == linked_groups(texts, k, threshold)
+
+
+def test_near_duplicates_of_a_family_larger_than_a_block(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 32)
+    family = [prose(200)]
+    for _ in range(159):
+        family.append(edited(RANDOM.choice(family), 4))
+    got = near_duplicate_groups(documents(spark, family), shingle_words=3, similarity=0.85).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == linked_groups(family, 3, 85)
 
 
 def test_near_duplicates_of_odd_tables(spark, texts):
@@ -97,7 +109,9 @@ def test_near_duplicates_of_odd_tables(spark, texts):
     assert kept.schema["doc_id"].dataType == docs.schema["doc_id"].dataType and set(kept.columns) == set(docs.columns)
 
 
-def test_components_of_a_long_chain(spark):
+@pytest.mark.parametrize("task_edges", [components.TASK_EDGES, 5])
+def test_components_of_a_long_chain(spark, monkeypatch, task_edges):
+    monkeypatch.setattr(components, "TASK_EDGES", task_edges)
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 55), (70, 70)], "u long, v long")
     roots = {r["node"]: r["root"] for r in component_roots(edges).collect()}
     assert roots == {**{i: 1 for i in range(2, 41)}, 55: 50, 60: 50}
