@@ -24,12 +24,9 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(lowered, f"[{SEPARATORS}]+"), "")
 
 
-def _windows(words: str, length: str) -> Column:
-    """Hashes of all windows of ``length`` words, after a leading 0."""
-    return F.expr(
-        f"concat(array(0L), transform(if(size({words}) >= {length}, sequence(1, size({words}) - {length} + 1), array()), "
-        f"i -> xxhash64(slice({words}, i, {length}))))"
-    )
+def _passage(at: str, length: str) -> Column:
+    """The ``length`` words from position ``at``, counted from 1."""
+    return F.expr(f"slice(words, greatest({at}, 1), {length})")
 
 
 def benchmark_windows(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -37,10 +34,10 @@ def benchmark_windows(benchmark: DataFrame, item_col: str = "item_id", text_col:
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), words_of(F.col(text_col)).alias("words")).where("size(words) > 0")
     sized = items.withColumn("width", F.least(F.lit(WINDOW), F.size("words")))
     return (
-        sized.select("item", "words", "width", F.posexplode(_windows("words", "width")).alias("at", "hash"))
-        .where("at > 0")
-        .groupBy("hash", F.expr("slice(words, greatest(at, 1), width)").alias("window"), "width")
+        sized.withColumn("at", F.explode(F.expr("sequence(1, size(words) - width + 1)")))
+        .groupBy(_passage("at", "width").alias("window"), "width")
         .agg(F.collect_set("item").alias("items"))
+        .withColumn("hash", F.xxhash64("window"))
     )
 
 
@@ -66,18 +63,16 @@ def contamination(
     scanned = (
         docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), words_of(F.col(text_col)).alias("words"))
         .withColumn("scanned", F.explode(F.array(*[F.lit(w) for w in widths])))
-        .select("id", "row", "words", "scanned", F.posexplode(_windows("words", "scanned")).alias("at", "probe"))
+        # Position 0 stands for the document itself, so one without hits keeps its row.
+        .withColumn("at", F.explode(F.expr("sequence(0, greatest(size(words) - scanned + 1, 0))")))
+        .select("id", "row", F.size("words").cast("long").alias("n_words"), "at", _passage("at", "scanned").alias("passage"))
+        .withColumn("probe", F.when(F.col("at") > 0, F.xxhash64("passage")).otherwise(F.xxhash64("row")))
     )
     hits = (
-        scanned.join(
-            windows,
-            (F.col("probe") == F.col("hash")) & (F.col("at") > 0) & (F.col("scanned") == F.col("width"))
-            & (F.expr("slice(words, greatest(at, 1), scanned)") == F.col("window")),
-            "left",
-        )
-        # Position 0 stands for the document itself, so one without hits keeps its row.
-        .where("at = 0 or hash is not null")
-        .select("id", "row", F.size("words").cast("long").alias("n_words"), "items",
+        # Joined on the hash alone, so words are compared only where it hits.
+        scanned.join(windows, (F.col("probe") == F.col("hash")) & (F.col("at") > 0), "left")
+        .where("at = 0 or passage = window")
+        .select("id", "row", "n_words", "items",
                 F.when(F.col("at") > 0, F.struct(F.col("at").alias("first"), F.expr("at + width - 1").alias("last"))).alias("hit"))
     )
     merged = (
