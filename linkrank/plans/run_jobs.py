@@ -8,7 +8,7 @@ the dump's stored graph and keep separate rank states.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank import DEFAULT_DAMPING, DEFAULT_ITERATIONS
@@ -50,6 +50,31 @@ def rank_change_between_dumps(spark: SparkSession, tables_dir: str, old: str = "
     return both.select("node", "rank_old", "rank_new", (F.col("rank_new") - F.col("rank_old")).alias("change"))
 
 
+def rank_change_sources(spark: SparkSession, tables_dir: str, old: str = "selwiki-20261101",
+                        new: str = "selwiki-20261201", iterations: int = DEFAULT_ITERATIONS,
+                        damping: float = DEFAULT_DAMPING) -> DataFrame:
+    """What each linking page gave a page in the last step of either dump's ranking.
+
+    Returns ``node, source, given_old, given_new``, 0 where a dump has no such
+    link.  A node's rank is ``1 - damping`` plus all that it was given.
+    """
+    if iterations < 1:
+        raise ValueError(f"iterations must be >= 1, got {iterations}")
+    dumps = _parsed_dumps(spark, tables_dir, [old, new])
+    before_last = rank_parsed(dumps, iterations - 1, damping).final.where("out_degree > 0").select(
+        "dump_name", F.col("node").alias("src"), (damping * F.col("rank") / F.col("out_degree")).alias("per_link")
+    )
+    links = dumps.edges().groupBy("dump_name", "src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+    given = links.join(before_last, ["dump_name", "src"]).withColumn("amount", F.col("per_link") * F.col("mult"))
+
+    def total(dump: str) -> Column:
+        return F.sum(F.when(F.col("dump_name") == dump, F.col("amount")).otherwise(0.0))
+
+    return given.groupBy(F.col("dst").alias("node"), F.col("src").alias("source")).agg(
+        total(old).alias("given_old"), total(new).alias("given_new")
+    )
+
+
 def dump_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dump: line, name, page, node and edge counts, and the rank sum after ten steps."""
     lines = (
