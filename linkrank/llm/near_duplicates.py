@@ -7,10 +7,11 @@ values the posterior of its similarity decides whether it can still reach the
 threshold, and only pairs that survive all batches are compared on their full
 sets.
 
-A bucket is never expanded into all its pairs.  First its members meet one hub,
-and linked documents merge into components.  Where a bucket still holds several
-components, the pairs whose signatures agree most and that would join all of
-them are compared next, until a pass links nothing new.
+First the members of a bucket meet one hub, and linked documents merge into
+components.  Where a bucket still holds several components, every pair of its
+members from different components is then judged, block against block.  Pairs
+are made and judged inside the tasks, each in the first bucket that it shares,
+and only links leave them.
 """
 
 from __future__ import annotations
@@ -30,8 +31,7 @@ from linkrank.llm.storage import written
 HASHES = 144  # signature length
 BATCH = 24  # signature values looked at between two decisions
 MISS = 1e-4  # chance of losing a pair at the threshold, in banding and in each decision
-BLOCK = 256  # members of a bucket that are searched together for the closest pairs
-FORESTS = 3  # ways, without a pair in common, to join the components of a block
+BLOCK = 256  # members of a bucket that meet those of another block in one task
 
 
 def band_rows(similarity: float) -> int:
@@ -94,65 +94,75 @@ def _signature_rows(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype="<u2").reshape(-1, HASHES)
 
 
-def _joining_pairs(parts: np.ndarray, signatures: np.ndarray, needed: list[int], rng: np.random.Generator) -> list[tuple[int, int]]:
-    """Pairs of members that would join the parts of a block, closest signatures first.
+def _similar(x: np.ndarray, y: np.ndarray, share: Fraction) -> bool:
+    """Whether two shingle sets have at least the given Jaccard similarity."""
+    less, more = sorted((len(x), len(y)))
+    if less * share.denominator < share.numerator * more:
+        return False
+    shared = len(np.intersect1d(x, y, assume_unique=True))
+    return shared * share.denominator >= share.numerator * (less + more - shared)
 
-    A little noise in the order lets a later pass try other pairs of about the same similarity.
+
+def _links_between_components(shingle_words: int, similarity: float):
+    """A function for mapInArrow over rows sorted by ``bucket``, ``low`` and ``high``: links between components.
+
+    Rows with equal values of the three are one meeting of two blocks, or of a
+    block with itself.  Every pair from different components is judged unless
+    links found in the same meeting have joined the two already.
     """
-    i, j = np.triu_indices(len(parts), 1)
-    apart = parts[i] != parts[j]
-    i, j = i[apart], j[apart]
-    keep, matches = _pairs_in_reach(signatures, signatures, i, j, needed)
-    order = keep[np.argsort(rng.normal(scale=2, size=len(keep)) - matches)]
-    left = list(zip(i[order].tolist(), j[order].tolist()))
-    chosen = []
-    for _ in range(FORESTS):
-        parent = {p: p for p in set(parts.tolist())}
-        over = []
-        for x, y in left:
-            p, q = parts[x], parts[y]
-            while parent[p] != p:
-                parent[p] = p = parent[parent[p]]
-            while parent[q] != q:
-                parent[q] = q = parent[parent[q]]
-            if p == q:
-                over.append((x, y))
-            else:
-                parent[p] = q
-                chosen.append((x, y))
-        left = over
-    return chosen
-
-
-def _closest_pairs(similarity: float, turn: int):
-    """A function for mapInArrow over rows sorted by ``bucket`` and ``block``: pairs to compare next."""
     needed = least_matches(similarity)
+    share = Fraction(str(similarity))
+    width = band_rows(similarity)
 
-    def pairs(rows: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
-        parts = rows.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+    def meeting(rows: pa.Table) -> list[tuple[int, int]]:
+        parts = rows.column("component").combine_chunks().dictionary_encode().indices.to_numpy().copy()
+        if (parts == parts[0]).all():
+            return []
+        band, low, high = (rows.column(c)[0].as_py() for c in ("band", "low", "high"))
         signatures = _signature_rows(rows.column("signature"))
-        rng = np.random.default_rng(turn)
-        found = [
-            (start + x, start + y)
-            for start, end in zip(starts[:-1].tolist(), starts[1:].tolist())
-            for x, y in _joining_pairs(parts[start:end], signatures[start:end], needed, rng)
-        ]
+        block = rows.column("block").to_numpy()
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        near = []
+        for k in range(0, len(left), 64):
+            i, j = (side.ravel() for side in np.meshgrid(left[k : k + 64], right, indexing="ij"))
+            apart = (parts[i] != parts[j]) & ((low != high) | (i < j))
+            i, j = i[apart], j[apart]
+            keep, matches = _pairs_in_reach(signatures, signatures, i, j, needed)
+            i, j = i[keep], j[keep]
+            first = np.ones(len(i), dtype=bool)
+            for b in range(band + 1):
+                equal = (signatures[i, b * width : (b + 1) * width] == signatures[j, b * width : (b + 1) * width]).all(axis=1)
+                first &= equal == (b == band)
+            near.append(np.stack([matches[first], i[first], j[first]]))
+        matches, i, j = np.concatenate(near, axis=1)
+        used = np.unique(np.r_[i, j])
+        sets = dict(zip(used.tolist(), shingle_sets(rows.column("text").take(pa.array(used)), shingle_words)))
+        links = []
+        for at in np.argsort(-matches, kind="stable"):
+            x, y = int(i[at]), int(j[at])
+            if parts[x] != parts[y] and _similar(sets[x], sets[y], share):
+                parts[parts == parts[y]] = parts[x]
+                links.append((x, y))
+        return links
+
+    def links(rows: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        found = [(s + x, s + y) for s, e in zip(starts[:-1].tolist(), starts[1:].tolist()) for x, y in meeting(rows.slice(s, e - s))]
         ids = rows.column("id").combine_chunks()
         sides = np.array(found, dtype=np.int64).reshape(-1, 2)
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(sides[:, 0])), ids.take(pa.array(sides[:, 1]))], ["x", "y"])
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(sides[:, 0])), ids.take(pa.array(sides[:, 1]))], ["a", "b"])
 
     def run(batches):
         rows = None
         for batch in batches:
             new = pa.Table.from_batches([batch])
             rows = pa.concat_tables([rows, new]) if rows else new
-            bucket, block = (rows.column(c).to_numpy() for c in ("bucket", "block"))
-            starts = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (block[1:] != block[:-1])][: len(bucket)])
-            if len(starts) > 1:  # the last block may go on in the next batch
-                yield pairs(rows, starts)
+            keys = np.stack([rows.column(c).to_numpy() for c in ("bucket", "low", "high")])
+            starts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)][: keys.shape[1]])
+            if len(starts) > 1:  # the last meeting may go on in the next batch
+                yield links(rows, starts)
                 rows = rows.slice(starts[-1])
         if rows:
-            yield pairs(rows, np.array([0, len(rows)]))
+            yield links(rows, np.array([0, len(rows)]))
 
     return run
 
@@ -171,11 +181,7 @@ def _similar_pairs(shingle_words: int, similarity: float):
                 # The same hub stands in many pairs; its set is built once.
                 a, b = (rows.column(c).dictionary_encode() for c in ("text_a", "text_b"))
                 sets_a, sets_b = (list(shingle_sets(c.dictionary, shingle_words)) for c in (a, b))
-                linked = []
-                for i, j in zip(a.indices.to_pylist(), b.indices.to_pylist()):
-                    x, y = sets_a[i], sets_b[j]
-                    shared = len(np.intersect1d(x, y, assume_unique=True))
-                    linked.append(shared * share.denominator >= share.numerator * (len(x) + len(y) - shared))
+                linked = [_similar(sets_a[i], sets_b[j], share) for i, j in zip(a.indices.to_pylist(), b.indices.to_pylist())]
                 yield rows.select(["a", "b"]).filter(pa.array(linked))
 
     return run
@@ -183,8 +189,8 @@ def _similar_pairs(shingle_words: int, similarity: float):
 
 def _open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of buckets that hold several components, with their component and the bucket's size."""
-    placed = members.select("id", "bucket").join(roots.withColumnRenamed("node", "id"), "id", "left").select(
-        "id", "bucket", F.coalesce("root", "id").alias("component")
+    placed = members.select("id", "band", "bucket").join(roots.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", "band", "bucket", F.coalesce("root", "id").alias("component")
     )
     sizes = placed.groupBy("bucket").agg(
         F.count("*").alias("members"), F.min("component").alias("first"), F.max("component").alias("last")
@@ -192,13 +198,15 @@ def _open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     return placed.join(sizes.where("first < last").select("bucket", "members"), "bucket")
 
 
-def _next_pairs(members: DataFrame, signed: DataFrame, similarity: float, turn: int) -> DataFrame:
-    """Pairs that would join the components of each bucket; large buckets are searched in blocks, dealt anew each turn."""
-    block = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("members") / BLOCK))
-    rows = members.join(signed, "id").select("bucket", block.alias("block"), "id", "component", "signature")
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.repartition("bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(
-        _closest_pairs(similarity, turn), f"x {id_type}, y {id_type}"
+def _meetings(members: DataFrame, compared: DataFrame) -> DataFrame:
+    """One row per member and block of its bucket that its own block meets, itself included."""
+    blocks = F.ceil(F.col("members") / BLOCK)
+    met = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return (
+        met.join(compared, "id")
+        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "band", "id", "component", "signature", "text")
+        .repartition("bucket", "low", "high")
+        .sortWithinPartitions("bucket", "low", "high")
     )
 
 
@@ -229,11 +237,11 @@ def near_duplicate_groups(
     bands = written(
         usable.join(sets, ["digest", "id"], "left_semi").dropDuplicates(["id"]).select(
             "id",
-            F.explode(F.array(*[
+            F.posexplode(F.array(*[
                 F.xxhash64(F.lit(width), F.lit(b), F.expr(f"substring(signature, {2 * width * b + 1}, {2 * width})"))
                 for width in (rows, 2 * rows)  # in a large family of copies the wider bands bring the closest together
                 for b in range(HASHES // width)
-            ])).alias("bucket"),
+            ])).alias("band", "bucket"),
         ),
         "near-bands",
     )
@@ -250,25 +258,22 @@ def near_duplicate_groups(
         "near-compared",
     )
     side = {s: compared.select(*[F.col(c).alias(f"{c}_{s}") for c in ("id", "signature", "text")]) for s in "ab"}
-    roots = sets.select(F.col("id").alias("node"), F.col("id").alias("root")).limit(0)
-    pairs = members.where("id != hub").select(F.col("id").alias("x"), F.col("hub").alias("y"))
-    turn = 0
-    while True:
-        met = (
-            pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            .distinct()
-            .join(side["a"], F.col("a") == F.col("id_a"))
-            .join(side["b"], F.col("b") == F.col("id_b"))
-            .select("a", "b", "signature_a", "signature_b", "text_a", "text_b")
-        )
-        links = written(met.mapInArrow(_similar_pairs(shingle_words, similarity), f"a {id_type}, b {id_type}"), "near-links")
-        if not links.isEmpty():
-            roots = component_roots(links.select(F.col("a").alias("u"), F.col("b").alias("v")).union(roots.select("node", "root")))
-        elif turn:
-            break
-        turn += 1
-        members = written(_open_buckets(members, roots), "near-members")
-        pairs = _next_pairs(members, compared.select("id", "signature"), similarity, turn)
+    met = (
+        members.where("id != hub")
+        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+        .distinct()
+        .join(side["a"], F.col("a") == F.col("id_a"))
+        .join(side["b"], F.col("b") == F.col("id_b"))
+        .select("a", "b", "signature_a", "signature_b", "text_a", "text_b")
+    )
+    links = written(met.mapInArrow(_similar_pairs(shingle_words, similarity), f"a {id_type}, b {id_type}"), "near-links")
+    roots = component_roots(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
+    # Whoever shares a wider band shares a narrow one too.
+    divided = written(_open_buckets(members.where(F.col("band") < HASHES // rows), roots), "near-members")
+    links = written(
+        _meetings(divided, compared).mapInArrow(_links_between_components(shingle_words, similarity), f"a {id_type}, b {id_type}"), "near-links"
+    )
+    roots = component_roots(links.select(F.col("a").alias("u"), F.col("b").alias("v")).union(roots.select("node", "root")))
     grouped = written(
         sets.join(roots, sets["id"] == roots["node"], "left").select("digest", F.coalesce("root", "id").alias("component")), "near-components"
     )

@@ -99,6 +99,18 @@ def test_near_duplicates_of_a_family_larger_than_a_block(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == linked_groups(family, 3, 85)
 
 
+def test_near_duplicates_joined_by_one_pair_among_near_misses(spark):
+    families = []
+    for f in range(6):
+        core, *own = ([f"{side}{f}x{i}" for i in range(n)] for side, n in (("c", 820), ("a", 90), ("b", 90)))
+        for words in own:  # two groups, 0.82 alike, and a member of each that are 0.854 alike
+            families += [" ".join(core + words + [f"{words[0]}n{i}"]) for i in range(25)] + [" ".join(core + words[:70])]
+    RANDOM.shuffle(families)
+    got = near_duplicate_groups(documents(spark, families), shingle_words=1, similarity=0.85).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == linked_groups(families, 1, 85)
+    assert sum(r["kept"] for r in got) == 6
+
+
 def test_near_duplicates_of_odd_tables(spark, texts):
     docs = documents(spark, texts)
     assert near_duplicate_groups(docs.limit(0)).count() == 0
