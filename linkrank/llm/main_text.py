@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.storage import written
 
-TEMPLATE_PAGES = 10  # pages of a host on which a subtree must recur to count as template
+TEMPLATE_PAGES = 10  # different pages of a host on which a subtree must recur to count as template
+TEMPLATE_SHARE = 0.25  # and the share of the host's different pages that these must be
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -116,7 +117,12 @@ def page_parts(html: str) -> list[tuple[str, list[int], bool]]:
 
 
 def extract_main_text(
-    pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", template_pages: int = TEMPLATE_PAGES
+    pages: DataFrame,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
+    template_pages: int = TEMPLATE_PAGES,
+    template_share: float = TEMPLATE_SHARE,
 ) -> DataFrame:
     """The article text of every page, without menus, headers, footers, adverts, forms, comments and markup.
 
@@ -126,6 +132,7 @@ def extract_main_text(
 
     * Null or empty html, or a page without article text, gives an empty text.
     * Pages without a host in their url share one group of templates.
+    * Pages of a host with the same text count once, however often they are served.
     * Repeated rows and null ids get a row each; other columns are ignored.
     """
 
@@ -140,11 +147,16 @@ def extract_main_text(
         pages.select(id_col, url_col, html_col)
         .mapInArrow(run, f"id {id_type}, url string, parts array<struct<text:string,keys:array<bigint>,may:boolean>>")
         .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("page", F.xxhash64("parts.text"))
         .withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]*:?//([^/?#]*)", 1))),
         "page-parts",
     )
-    subtrees = parsed.select("row", "host", F.explode(F.expr("array_distinct(flatten(parts.keys))")).alias("key"))
-    template = written(subtrees.groupBy("host", "key").count().where(F.col("count") >= template_pages).select("host", "key"), "page-templates")
+    subtrees = parsed.select("row", "host", "page", F.explode(F.expr("array_distinct(flatten(parts.keys))")).alias("key"))
+    hosts = parsed.groupBy("host").agg(F.count_distinct("page").alias("pages"))
+    recurring = subtrees.groupBy("host", "key").agg(F.count_distinct("page").alias("found")).where(F.col("found") >= template_pages)
+    template = written(
+        recurring.join(hosts, "host").where(F.col("found") >= template_share * F.col("pages")).select("host", "key"), "page-templates"
+    )
     repeated = subtrees.join(template, ["host", "key"]).groupBy("row").agg(F.collect_set("key").alias("template"))
     kept = F.expr("filter(parts, p -> p.may and not arrays_overlap(p.keys, coalesce(template, cast(array() as array<bigint>))))")
     return (

@@ -314,6 +314,15 @@ def test_main_text(spark):
     assert texts[7] == "Story 7 alone" and texts[20] == texts[21] == "" and texts[22] == "Our site since 1999" and texts[None] == "a<"
 
 
+def test_main_text_keeps_a_story_served_many_times(spark):
+    story = "<div><p>The same story</p></div>"
+    rows = [(i, f"https://copies.example/{i}", story) for i in range(12)]
+    rows += [(i, f"https://large.example/{i}", (story if i < 32 else "") + f"<div><p>Page {i}</p></div>") for i in range(20, 80)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {r["page_id"]: r["text"] for r in got}
+    assert texts[3] == "The same story" and texts[25] == "The same story Page 25" and texts[70] == "Page 70"
+
+
 @pytest.mark.skipif("TEST_DATA_DIR" not in os.environ, reason="needs the corpus tables")
 def test_jobs_return_a_row_per_document(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
