@@ -1,10 +1,11 @@
 """Extract the main text of web pages by removing what a site repeats.
 
-Every page is cut into its element subtrees.  Subtrees outside the article
-are hashed and counted per host; those that recur on many pages are the site's
-template and go.  Elements whose tag or class says that they are no article
-text (menus, forms, adverts, comments, ...) go even where their content
-changes from page to page.
+Every page is cut into its blocks of text (paragraphs, headings, list items,
+cells, ...).  Blocks are hashed and counted per host; those that recur on many
+pages are the site's template and go, and with them every larger element that
+recurs.  Of what is left, elements whose tag or class says that they are no
+article text (menus, forms, adverts, comments, ...) go too, as their content may
+change from page to page; elements around an article are never judged by name.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.storage import written
 
-TEMPLATE_PAGES = 10  # different pages of a host on which a subtree must recur to count as template
+TEMPLATE_PAGES = 10  # different pages of a host on which a block must recur to count as template
 TEMPLATE_SHARE = 0.25  # and the share of the host's different pages that these must be
 
 _TOKEN = re.compile(
@@ -46,73 +47,56 @@ _NO_TEXT_ROLE = re.compile(
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 
-def page_parts(html: str) -> list[tuple[str, list[int], bool]]:
-    """Cut a page into runs of text: the text, the hashes of the subtrees around it, and whether it may be article text.
+def page_parts(html: str) -> list[tuple[str, int, bool]]:
+    """Cut a page into blocks: the text, its hash, and whether the elements around it may hold article text.
 
-    Subtrees that hold or lie in an article or main element are not hashed, so
-    passages that several articles share are never taken for a template.
+    The hash also tells the block's tag and whether it lies in an article or
+    main element, so a menu entry never stands for a heading of the same words.
     """
-    runs: list[list] = []  # [raw text pieces, innermost container]
-    parents, tags, plain = [-1], ["html"], [True]  # containers by number
+    blocks: list[tuple[list[str], int, str]] = [([], 0, "")]  # raw text pieces, innermost container, tag
+    parents, tags, named, hidden = [-1], ["html"], [False], [False]  # containers by number
     open_at = [0]
-
-    def add(text: str) -> None:
-        if runs and runs[-1][1] == open_at[-1]:
-            runs[-1][0].append(text)
-        else:
-            runs.append([[text], open_at[-1]])
-
     at = 0
     for m in _TOKEN.finditer(html):
         if m.start() > at:
-            add(html[at : m.start()])
+            blocks[-1][0].append(html[at : m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag or tag in _INLINE:
             continue
-        if tag not in _CONTAINERS:
-            add("\0")
-        elif m[2]:
-            if any(tags[n] == tag for n in open_at[1:]):
-                while tags[open_at.pop()] != tag:
-                    pass
-        elif not m[4].endswith("/"):
-            inside = any(tags[n] in _ARTICLE for n in open_at)
-            roles = " ".join(_ROLE.findall(m[4])) if m[4] else ""
-            off = tag in _NO_TEXT or tag == "header" and not inside or tag not in _ARTICLE and bool(_NO_TEXT_ROLE.search(roles)) or bool(m[4] and _HIDDEN.search(m[4]))
-            parents.append(open_at[-1])
-            tags.append(tag)
-            plain.append(plain[open_at[-1]] and not off)
-            open_at.append(len(tags) - 1)
+        if tag == "br":
+            blocks[-1][0].append("\0")
+            continue
+        if tag in _CONTAINERS:
+            if m[2]:
+                if any(tags[n] == tag for n in open_at[1:]):
+                    while tags[open_at.pop()] != tag:
+                        pass
+            elif not m[4].endswith("/"):
+                inside = any(tags[n] in _ARTICLE for n in open_at)
+                roles = " ".join(_ROLE.findall(m[4])) if m[4] else ""
+                parents.append(open_at[-1])
+                tags.append(tag)
+                named.append(tag in _NO_TEXT or tag == "header" and not inside or bool(_NO_TEXT_ROLE.search(roles)))
+                hidden.append(bool(m[4] and _HIDDEN.search(m[4])))
+                open_at.append(len(tags) - 1)
+        blocks.append(([], open_at[-1], "" if m[2] else tag))
     if at < len(html):
-        add(html[at:])
+        blocks[-1][0].append(html[at:])
 
-    texts = [" ".join(unescape("".join(pieces).replace("\0", " ")).split()) for pieces, _ in runs]
     article = [tag in _ARTICLE for tag in tags]
-    for n in range(len(tags) - 1, 0, -1):  # containers around an article
+    for n in range(len(tags) - 1, 0, -1):  # articles and the containers around them
         article[parents[n]] |= article[n]
-    within = [False] * len(tags)
+    within, plain = [False] * len(tags), [True] * len(tags)
     for n in range(1, len(tags)):
         within[n] = tags[n] in _ARTICLE or within[parents[n]]
-    content = [[] for _ in tags]
-    for text, (_, n) in zip(texts, runs):
-        while text and n > 0:
-            content[n].append(text)
-            n = parents[n]
-    keys = [
-        None if n == 0 or article[n] or within[n] and plain[n] or not content[n]
-        else int.from_bytes(blake2b("\0".join([tags[n], *content[n]]).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
-        for n in range(len(tags))
-    ]
+        plain[n] = plain[parents[n]] and not hidden[n] and (article[n] or not named[n])
     parts = []
-    for text, (_, n) in zip(texts, runs):
+    for pieces, n, tag in blocks:
+        text = " ".join(unescape("".join(pieces).replace("\0", " ")).split())
         if text:
-            around, may = [], plain[n]
-            while n > 0:
-                if keys[n] is not None:
-                    around.append(keys[n])
-                n = parents[n]
-            parts.append((text, around, may))
+            key = blake2b(f"{within[n]:d}{tag}\0{text}".encode("utf-8", "surrogatepass"), digest_size=8).digest()
+            parts.append((text, int.from_bytes(key, "little", signed=True), plain[n]))
     return parts
 
 
@@ -137,30 +121,30 @@ def extract_main_text(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("text", pa.string()), ("keys", pa.list_(pa.int64())), ("may", pa.bool_())]))
+        kind = pa.list_(pa.struct([("text", pa.string()), ("key", pa.int64()), ("may", pa.bool_())]))
         for batch in batches:
-            parts = [[{"text": t, "keys": k, "may": m} for t, k, m in page_parts(h or "")] for h in batch.column(2).to_pylist()]
+            parts = [[{"text": t, "key": k, "may": m} for t, k, m in page_parts(h or "")] for h in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(parts, kind)], ["id", "url", "parts"])
 
     id_type = pages.schema[id_col].dataType.simpleString()
     parsed = written(
         pages.select(id_col, url_col, html_col)
-        .mapInArrow(run, f"id {id_type}, url string, parts array<struct<text:string,keys:array<bigint>,may:boolean>>")
-        .withColumn("row", F.monotonically_increasing_id())
+        .mapInArrow(run, f"id {id_type}, url string, parts array<struct<text:string,key:bigint,may:boolean>>")
         .withColumn("page", F.xxhash64("parts.text"))
         .withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]*:?//([^/?#]*)", 1))),
         "page-parts",
     )
-    subtrees = parsed.select("row", "host", "page", F.explode(F.expr("array_distinct(flatten(parts.keys))")).alias("key"))
+    blocks = parsed.select("host", "page", F.explode(F.array_distinct("parts.key")).alias("key"))
     hosts = parsed.groupBy("host").agg(F.count_distinct("page").alias("pages"))
-    recurring = subtrees.groupBy("host", "key").agg(F.count_distinct("page").alias("found")).where(F.col("found") >= template_pages)
+    recurring = blocks.groupBy("host", "key").agg(F.count_distinct("page").alias("found")).where(F.col("found") >= template_pages)
+    # Each stands on a fixed share of the host's pages, so a host's list is no longer than a few pages' blocks.
     template = written(
-        recurring.join(hosts, "host").where(F.col("found") >= template_share * F.col("pages")).select("host", "key"), "page-templates"
+        recurring.join(hosts, "host").where(F.col("found") >= template_share * F.col("pages")).groupBy("host").agg(F.collect_list("key").alias("template")),
+        "page-templates",
     )
-    repeated = subtrees.join(template, ["host", "key"]).groupBy("row").agg(F.collect_set("key").alias("template"))
-    kept = F.expr("filter(parts, p -> p.may and not arrays_overlap(p.keys, coalesce(template, cast(array() as array<bigint>))))")
+    kept = F.expr("filter(parts, p -> p.may and not coalesce(array_contains(template, p.key), false))")
     return (
-        parsed.join(repeated, "row", "left")
+        parsed.join(template, "host", "left")
         .select(F.col("id").alias(id_col), F.col("url").alias(url_col), F.array_join(F.transform(kept, lambda p: p["text"]), " ").alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )

@@ -323,6 +323,16 @@ def test_main_text_keeps_a_story_served_many_times(spark):
     assert texts[3] == "The same story" and texts[25] == "The same story Page 25" and texts[70] == "Page 70"
 
 
+def test_main_text_drops_repeated_lines_and_keeps_wrapped_articles(spark):
+    page = (
+        "<body><p>Read daily since 1999</p><div class='layout has-sidebar'><article><h1>Story {0}</h1><p>Told<br>once {0}"
+        "<p>Write to the editor</p></article><div class='sidebar'>Other {0}</div></div></body>"
+    )
+    rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(12)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {i: f"Story {i} Told once {i}" for i in range(12)}
+
+
 @pytest.mark.skipif("TEST_DATA_DIR" not in os.environ, reason="needs the corpus tables")
 def test_jobs_return_a_row_per_document(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
