@@ -26,23 +26,13 @@ def without_white_space(text: Column) -> Column:
     return text
 
 
-def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Find documents whose texts are equal apart from white space.
-
-    Of each group the row with the most characters in its original text stays,
-    then the one with the smallest id.  Returns one row per row of ``docs``:
-    ``id_col``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
-
-    * Null, empty and blank texts are equal to each other.
-    * Digests are verified by a second, independent hash and the text's length.
-    * Of repeated rows exactly one can be kept; a null id sorts first.
-    * Other columns are ignored; an empty table gives an empty result.
-    """
+def _rows_and_groups(docs: DataFrame) -> DataFrame:
+    """Give each row of ``docs(id, text, row)`` its digest, its group's ``best`` row and the number of ``copies``."""
     plain = F.col("plain")
     rows = written(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), without_white_space(F.col(text_col)).alias("plain")).select(
+        docs.withColumn("plain", without_white_space(F.col("text"))).select(
             "id",
-            F.monotonically_increasing_id().alias("row"),
+            "row",
             F.spark_partition_id().alias("run"),
             F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
             F.unhex(F.sha2(plain, 256)).alias("digest"),
@@ -61,7 +51,23 @@ def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: st
         if runs == 1:
             break
     groups = written(merged.drop("run"), "exact-groups")
-    return rows.join(groups, ["digest", "check"]).select(
+    return rows.join(groups, ["digest", "check"])
+
+
+def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Find documents whose texts are equal apart from white space.
+
+    Of each group the row with the most characters in its original text stays,
+    then the one with the smallest id.  Returns one row per row of ``docs``:
+    ``id_col``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
+
+    * Null, empty and blank texts are equal to each other.
+    * Digests are verified by a second, independent hash and the text's length.
+    * Of repeated rows exactly one can be kept; a null id sorts first.
+    * Other columns are ignored; an empty table gives an empty result.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
+    return _rows_and_groups(rows).select(
         F.col("id").alias(id_col),
         F.col("best.id").alias("keep_id"),
         F.col("copies").alias("group_size"),
@@ -73,16 +79,10 @@ def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: st
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep one row of each group of equal texts, with all its columns.
 
-    The choice is that of :func:`exact_duplicate_groups`.  Rows without an id
-    stay; rows that repeat an id are reduced to one.
+    The choice is that of :func:`exact_duplicate_groups`.  It is made by row, so
+    ids may be null or repeated without a text being lost or kept twice.
     """
-    ids = written(
-        exact_duplicate_groups(docs, id_col, text_col).where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
-            F.max("kept").alias("kept"), F.count("*").alias("n")
-        ),
-        "exact-choice",
-    )
-    kept = docs.join(ids.where("not kept").select(id_col), id_col, "left_anti").select(docs.columns)
-    if ids.where("n > 1").isEmpty():
-        return kept
-    return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).union(kept.where(F.col(id_col).isNull()))
+    numbered = written(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "exact-rows")
+    rows = numbered.select(F.col("doc")[id_col].alias("id"), F.col("doc")[text_col].alias("text"), "row")
+    copies = written(_rows_and_groups(rows).where("row != best.row").select("row"), "exact-copies")
+    return numbered.join(copies, "row", "left_anti").select("doc.*")

@@ -177,6 +177,12 @@ def test_exact_duplicates_match_brute_force(spark):
     assert exact_duplicate_groups(both.selectExpr("cast(null as long) as doc_id", "text")).where("kept").count() == len(set(plain.values()))
 
 
+def test_exact_duplicates_with_shared_and_missing_ids(spark):
+    rows = [(1, "a b"), (1, "c"), (1, "ab"), (None, "d"), (None, "d"), (2, "c"), (None, "e")]
+    left = drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r["text"], r["doc_id"] or 0) for r in left) == [("a b", 1), ("c", 1), ("d", 0), ("e", 0)]
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, texts):
     docs = ["same text here"] * 400 + [prose(RANDOM.randint(1, 80)) for _ in range(1500)] + ["twin", "twin", None]
     rows = balanced_shards(documents(spark, docs), 4).collect()
