@@ -8,7 +8,7 @@ partition and group) turns that into the global position.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,6 +62,42 @@ def with_positions(
     return out.drop("_row_id", "_part", "_index", "_first", "_offset")
 
 
+def running(
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    by: Sequence[str] = (),
+    sums: Mapping[str, str] | None = None,
+    lasts: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Add running sums and last values of each group of ``by`` in the order ``order_by``.
+
+    ``sums`` and ``lasts`` map new columns to the columns they follow: the sum
+    of all values, or the last value that is not null, up to and including the
+    row itself.  A large group is spread over many range partitions; what each
+    one hands on to the next is one row, so no group meets in one task.
+    """
+    by, sums, lasts = list(by), dict(sums or {}), dict(lasts or {})
+    placed = cut_lineage(df.orderBy(*by, *order_by).withColumn("_row", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_part", F.shiftright("_row", _INDEX_BITS))
+    parts = placed.groupBy("_part", *by).agg(
+        *[F.sum(c).alias(f"_{out}") for out, c in sums.items()],
+        *[F.max(F.when(F.col(c).isNotNull(), F.struct("_row", F.col(c).alias("v"))))["v"].alias(f"_{out}") for out, c in lasts.items()],
+    )
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = cut_lineage(parts.select(
+        "_part", *by,
+        *[F.sum(f"_{out}").over(earlier).alias(f"_{out}") for out in sums],
+        *[F.last(f"_{out}", ignorenulls=True).over(earlier).alias(f"_{out}") for out in lasts],
+    ))
+    so_far = Window.partitionBy("_part", *by).orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    zero = F.lit(0)
+    return join_small(placed, handed_on, ["_part", *by]).select(
+        *df.columns,
+        *[(F.coalesce(F.sum(c).over(so_far), zero) + F.coalesce(F.col(f"_{out}"), zero)).alias(out) for out, c in sums.items()],
+        *[F.coalesce(F.last(c, ignorenulls=True).over(so_far), F.col(f"_{out}")).alias(out) for out, c in lasts.items()],
+    )
+
+
 def sort_ranks(state: DataFrame, by: Sequence[str] = (), limit: int | None = None) -> DataFrame:
     """Ranking of a state: ``by..., position, node, rank``, links dropped.
 

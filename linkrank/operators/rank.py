@@ -174,7 +174,8 @@ def _damping(damping: Damping) -> tuple[Column, Column]:
 
 
 def step(graph: RankGraph, state: DataFrame, damping: Damping = DEFAULT_DAMPING,
-         carry: Sequence[str] = (), keys: Sequence[str] = (), track_change: bool = False) -> DataFrame:
+         carry: Sequence[str] = (), keys: Sequence[str] = (), track_change: bool = False,
+         teleport_share: str | None = None) -> DataFrame:
     """One synchronous step over an engine state (see module docs).
 
     ``carry`` names per-group constant columns (such as a per-run damping)
@@ -183,10 +184,13 @@ def step(graph: RankGraph, state: DataFrame, damping: Damping = DEFAULT_DAMPING,
     one dump): the graph is joined on its own grouping columns only.  With
     ``track_change`` the new state has ``change = |rank - previous rank|``
     (0 for a node new in this step), computed in the same aggregate.
+    ``teleport_share`` names a state column with the part of the teleport term
+    that each node gets (all of it by default; nodes new in this step get none).
     """
     by = list(graph.by)
     keys = [k for k in keys if k not in by]
     carry = list(carry)
+    own = [teleport_share] if teleport_share else []
     fan_out = state.where(F.col("out_degree") > 0).select(
         *keys,
         *by,
@@ -204,10 +208,12 @@ def step(graph: RankGraph, state: DataFrame, damping: Damping = DEFAULT_DAMPING,
         F.lit(None).cast("int").alias("n_buckets"),
         *carry,
         *([F.lit(None).cast("double").alias("prev")] if track_change else []),
+        *[F.lit(None).cast("double").alias(c) for c in own],
     )
     kept = state.select(
         *keys, *by, "node", F.lit(0.0).alias("share"), "out_degree", "n_buckets", *carry,
         *([F.col("rank").alias("prev")] if track_change else []),
+        *own,
     )
     totals = kept.unionByName(shares).groupBy(*keys, *by, "node").agg(
         F.sum("share").alias("total"),
@@ -215,8 +221,11 @@ def step(graph: RankGraph, state: DataFrame, damping: Damping = DEFAULT_DAMPING,
         F.max("n_buckets").alias("n_buckets"),
         *[F.max(c).alias(c) for c in carry],
         *([F.max("prev").alias("prev")] if track_change else []),
+        *[F.coalesce(F.max(c), F.lit(0.0)).alias(c) for c in own],
     )
     teleport, d = _damping(damping)
+    if teleport_share:
+        teleport = teleport * F.col(teleport_share)
     rank = teleport + d * F.col("total")
     return totals.select(
         *keys,
@@ -227,6 +236,7 @@ def step(graph: RankGraph, state: DataFrame, damping: Damping = DEFAULT_DAMPING,
         F.coalesce(F.col("n_buckets"), F.lit(1)).alias("n_buckets"),
         *carry,
         *([F.abs(rank - F.coalesce(F.col("prev"), rank)).alias("change")] if track_change else []),
+        *own,
     )
 
 
@@ -241,6 +251,7 @@ def iterate(
     keys: Sequence[str] = (),
     track_change: bool = False,
     stored: bool = False,
+    teleport_share: str | None = None,
 ) -> DataFrame:
     """Apply ``iterations`` synchronous steps; each state is checkpointed.
 
@@ -268,7 +279,7 @@ def iterate(
             # were last written to; only the others take part in later steps.
             finished.append(state.where(F.col(iterations) < k))
             state = state.where(F.col(iterations) >= k)
-        new = cut_lineage(step(graph, state.drop("change"), damping, carry, keys, track_change))
+        new = cut_lineage(step(graph, state.drop("change"), damping, carry, keys, track_change, teleport_share))
         if on_step is not None:
             replaced = on_step(k, new)
             if replaced is not None:

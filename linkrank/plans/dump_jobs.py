@@ -16,6 +16,7 @@ from linkrank import DEFAULT_DAMPING, DEFAULT_ITERATIONS
 from linkrank.operators import graph as graph_ops
 from linkrank.operators import rank as rank_ops
 from linkrank.operators.order import sort_ranks as sort_state
+from linkrank.operators.split_pages import join_split_pages as join_pages
 from linkrank.plans import DEFAULT_DUMP
 from linkrank.plans.ranking import ParsedDump, initial_ranks, parse_dump, rank_parsed
 from linkrank.session import cut_lineage, require_new_path, scratch_path
@@ -38,6 +39,18 @@ def read_dump_lines(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DU
     return dump_lines(spark, tables_dir, dump)
 
 
+def join_split_pages(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Every dump with one line for each page: ``line_id, dump_name, file_name, line_no, lines, value``.
+
+    Lines that belong to no titled page are written as a quarantine table.
+    """
+    require_new_path(spark, quarantine)
+    columns = ["line_id", "dump_name", "file_name", "line_no", "value"]
+    pages, rest = join_pages(dump_lines(spark, tables_dir, columns=columns))
+    rest.write.mode("errorifexists").parquet(quarantine or scratch_path(spark, "pageless-lines"))
+    return pages.select("line_id", "dump_name", "file_name", "line_no", "lines", "value")
+
+
 def parse_pages(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP) -> DataFrame:
     """Page records: ``line_id, node, links`` for every titled line."""
     return parsed_dump(spark, tables_dir, dump, stored=False).records
