@@ -20,6 +20,7 @@ from linkrank.llm import (
     main_text,
     near_duplicates,
     quality,
+    quality_rules,
     sharding,
     token_matrices,
     toxicity,
@@ -98,3 +99,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A place in a training sequence of 4096 tokens for every document."""
     return exact_packing.pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The measures of every document and whether it passes the table of quality rules."""
+    return quality_rules.judge_quality(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
