@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.extract import TITLE_PATTERN, line_links
 from linkrank.operators.graph import extract_edges
+from linkrank.session import cut_lineage
 
 
 def top_k(df: DataFrame, k: int, order_by: Sequence[Column]) -> DataFrame:
@@ -204,3 +205,33 @@ def redelivered_lines(lines: DataFrame) -> DataFrame:
         .where(F.col("copies") >= 2)
         .select("line_id", "copies", (F.col("_variants") == 1).alias("identical"))
     )
+
+
+def link_totals(edges: DataFrame) -> DataFrame:
+    """Count links by dump, namespace and load day, with every subtotal.
+
+    ``edges`` holds ``dump_name, loaded_at, src, dst``.  Returns ``dump_name,
+    namespace, load_day, all_dumps, all_namespaces, all_days, links, pages,
+    targets``.  A flag is true where its column is totalled over, so that a
+    missing namespace or load day stays a group of its own.  Pages and targets
+    are distinct names; each is counted on rows reduced to those names.
+    """
+    keys = {"dump_name": "all_dumps", "namespace": "all_namespaces", "load_day": "all_days"}
+    colon = F.instr("dst", ":")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int"))  # in UTC, whatever the session's zone
+    links = cut_lineage(edges.select(
+        "dump_name", F.when(colon > 0, F.left("dst", colon - 1)).alias("namespace"), day.alias("load_day"), "src", "dst"
+    ).groupBy(*keys, "src", "dst").agg(F.count(F.lit(1)).alias("n")))
+    zero = F.lit(0).cast("long")
+
+    def totals(rows: DataFrame, measure: str, value: Column) -> DataFrame:
+        flags = [(F.grouping(key) == 1).alias(flag) for key, flag in keys.items()]
+        counted = rows.cube(*keys).agg(*flags, value.cast("long").alias("value"))
+        return counted.select(*keys, *keys.values(), *[F.col("value").alias(m) if m == measure else zero.alias(m) for m in ("links", "pages", "targets")])
+
+    parts = (
+        totals(links, "links", F.sum("n"))
+        .unionByName(totals(links.select(*keys, "src").distinct(), "pages", F.count_distinct("src")))
+        .unionByName(totals(links.select(*keys, "dst").distinct(), "targets", F.count_distinct("dst")))
+    )
+    return parts.groupBy(*keys, *keys.values()).agg(*[F.sum(m).alias(m) for m in ("links", "pages", "targets")])

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from linkrank import DEFAULT_DAMPING, DEFAULT_ITERATIONS
 from linkrank.functions import legacy as legacy_fmt
 from linkrank.operators.common import join_small
+from linkrank.operators.loading import input_of_runs
 from linkrank.operators.order import sort_ranks
 from linkrank.operators.rank import RankGraph, engine_state, graph_from_state, iterate, release
 from linkrank.plans.ranking import ParsedDump, parse_dump, rank_parsed
 from linkrank.session import cut_lineage, scratch_path
 from linkrank.sources.dump import loaded_lines
+from linkrank.sources.parts import append_part, finished_parts, next_part
 from linkrank.sources.tables import read_table
-from linkrank.sources.versioned import exists, next_version, publish, published
 
 DUMP = ["dump_name"]
 
@@ -137,6 +138,11 @@ def _runs(spark: SparkSession, tables_dir: str, status: str) -> DataFrame:
     return read_table(spark, tables_dir, "rank_runs").where(F.col("status") == status)
 
 
+def run_input_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of its dump each logged run could see: ``log_id, dump_name, started_at, last_loaded_at, lines_seen, lines_missed``."""
+    return input_of_runs(read_table(spark, tables_dir, "rank_run_log"), loaded_lines(spark, tables_dir))
+
+
 def rank_queued_runs(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Every queued run on its dump with its own damping, steps and row limit.
 
@@ -174,9 +180,9 @@ def _continue_runs(spark: SparkSession, state: DataFrame, runs: DataFrame, save_
     """Run the remaining steps of each run from its typed state and save each step.
 
     ``state``: ``run_id, node, rank, links`` at step ``s`` of each run;
-    ``runs``: ``run_id, s, damping, iterations, top_k``.  Each new step's
-    typed state is published whole in ``save_to``, so after a second stop
-    :func:`resume_stopped_runs` can go on from there.
+    ``runs``: ``run_id, s, damping, iterations, top_k``.  Links never change,
+    so they are saved once and each new step saves only the ranks;
+    :func:`saved_states` puts them together.
     """
     runs = runs.withColumn("remaining", F.greatest(F.col("iterations") - F.col("s"), F.lit(0)))
     state = cut_lineage(state)
@@ -184,47 +190,60 @@ def _continue_runs(spark: SparkSession, state: DataFrame, runs: DataFrame, save_
     params = runs.select("run_id", "damping", "remaining", "s")
     seeded = join_small(state.select("run_id", "node", "rank"), params, ["run_id"])
     initial = engine_state(graph, seeded, carry=["damping", "remaining", "s"])
-    links = state.select("run_id", "node", "links")
-    first = next_version(spark, save_to)
+    append_part(state.select("run_id", "node", "links"), f"{save_to}/links", next_part(spark, f"{save_to}/links"))
+    first = next_part(spark, f"{save_to}/ranks")
 
     def save(k: int, new: DataFrame) -> None:
         # rows of runs still running at step k are the new state of step s + k
-        moved = new.where(F.col("remaining") >= k)
-        typed = moved.join(links, ["run_id", "node"], "left").select(
-            "run_id",
-            (F.col("s") + F.lit(k)).cast("int").alias("step"),
-            "node",
-            "rank",
-            F.coalesce("links", F.array().cast("array<string>")).alias("links"),
-            F.current_timestamp().alias("written_at"),
-        )
-        publish(typed, save_to, first + k, ["run_id", "step"])
+        ranks = new.where(F.col("remaining") >= k).select("run_id", (F.col("s") + F.lit(k)).cast("int").alias("step"), "node", "rank")
+        append_part(ranks, f"{save_to}/ranks", first + k)
 
     final = iterate(graph, initial, "remaining", "damping", carry=["damping", "s"], on_step=save)
     release(graph)
     return _positions_per_run(final, runs)
 
 
+def _saved_ranks(spark: SparkSession, save_to: str) -> DataFrame:
+    return finished_parts(spark, f"{save_to}/ranks", "run_id long, step int, node string, rank double")
+
+
+def saved_states(spark: SparkSession, save_to: str) -> DataFrame:
+    """The typed states that resumed runs saved in ``save_to``: ``run_id, step, node, rank, links``."""
+    ranks = _saved_ranks(spark, save_to).dropDuplicates(["run_id", "step", "node"])
+    return _with_links(spark, ranks, save_to).select("run_id", "step", "node", "rank", "links")
+
+
+def _with_links(spark: SparkSession, ranks: DataFrame, save_to: str) -> DataFrame:
+    links = finished_parts(spark, f"{save_to}/links", "run_id long, node string, links array<string>").drop("part")
+    return ranks.join(links.dropDuplicates(["run_id", "node"]), ["run_id", "node"], "left").withColumn(
+        "links", F.coalesce("links", F.array().cast("array<string>"))
+    )
+
+
 def resume_stopped_runs(spark: SparkSession, tables_dir: str, save_to: str | None = None) -> DataFrame:
     """Finish stopped runs from their last complete saved state: ``run_id, position, node, rank``.
 
     Every new step is saved in ``save_to``.  Given the same folder after
-    another stop, each run goes on from its last step finished there.
+    another stop, each run goes on from its last step finished there, or from
+    ``rank_checkpoints`` if that holds a later one.
     """
     save_to = save_to or scratch_path(spark, "resumed-state")
     runs = _runs(spark, tables_dir, "stopped").where(F.col("last_complete_step").isNotNull()).select(
         "run_id", F.col("last_complete_step").alias("s"), "damping", "iterations", "top_k"
     )
-    columns = ["run_id", "step", "node", "rank", "links"]
-    saved = read_table(spark, tables_dir, "rank_checkpoints").select(*columns)
-    if exists(spark, save_to):
-        resumed = published(spark, save_to).select(*columns)
-        last = cut_lineage(resumed.groupBy("run_id").agg(F.max("step").alias("resumed_step")))
-        runs = cut_lineage(runs.join(last, "run_id", "left").withColumn("s", F.greatest("s", "resumed_step")).drop("resumed_step"))
-        saved = join_small(saved, last, ["run_id"], "left_anti").unionByName(resumed)
-    at_last = join_small(saved, runs.select("run_id", "s"), ["run_id"]).where(F.col("step") == F.col("s"))
-    state = at_last.dropDuplicates(["run_id", "node"]).select("run_id", "node", "rank", "links")
-    return _continue_runs(spark, state, runs, save_to)
+    ranks = _saved_ranks(spark, save_to)
+    last = ranks.groupBy("run_id").agg(F.max("step").alias("resumed"))
+    runs = cut_lineage(runs.join(last, "run_id", "left").withColumn("here", F.coalesce(F.col("resumed") > F.col("s"), F.lit(False))))
+    columns = ["run_id", "node", "rank", "links"]
+
+    def at_last_step(saved: DataFrame, step: str, here: bool) -> DataFrame:
+        chosen = runs.where(F.col("here") == here).select("run_id", F.col(step).alias("last"))
+        return join_small(saved, chosen, ["run_id"]).where(F.col("step") == F.col("last")).dropDuplicates(["run_id", "node"])
+
+    state = at_last_step(read_table(spark, tables_dir, "rank_checkpoints"), "s", False).select(*columns)
+    if not runs.where("here").isEmpty():
+        state = state.unionByName(_with_links(spark, at_last_step(ranks, "resumed", True), save_to).select(*columns))
+    return _continue_runs(spark, state, runs.withColumn("s", F.greatest("s", "resumed")).drop("resumed", "here"), save_to)
 
 
 def checkpoint_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:

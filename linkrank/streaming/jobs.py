@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.extract import all_titles, first_title, has_title, line_links
 from linkrank.operators.common import join_small
+from linkrank.operators.loading import loading_spells, silences
 from linkrank.plans.ranking import parse_dump, rank_parsed
 from linkrank.session import scratch_path
-from linkrank.sources.versioned import latest, publish
+from linkrank.sources.parts import append_part, latest_result
 from linkrank.streaming.source import stream_table
 
 
@@ -53,13 +54,9 @@ def stream_parse_pages(spark: SparkSession, tables_dir: str, output: str | None
     return spark.read.parquet(output).select("line_id", "dump_name", "node", "links")
 
 
-def _publish_whole(output: str):
-    """Publish each micro-batch's complete result as a new version of ``output``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, output, batch_id)
-
-    return write
+def _keep_result(result: DataFrame, output: str, checkpoint: str) -> None:
+    """Run a streaming aggregate and store its complete result after every micro-batch."""
+    _run(result.writeStream.outputMode("complete").foreachBatch(lambda rows, batch_id: append_part(rows, output, batch_id)), checkpoint)
 
 
 def stream_count_nodes(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -72,8 +69,8 @@ def stream_count_nodes(spark: SparkSession, tables_dir: str, output: str | None
         "dump_name", F.explode_outer(F.concat(all_titles(value), line_links(value))).alias("node")
     ).dropDuplicates(["dump_name", "node"])
     counts = names.groupBy("dump_name").agg(F.count("node").alias("n_nodes"))  # 0 for a dump without names
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_whole(output)), checkpoint)
-    return latest(spark, output).select("dump_name", "n_nodes")
+    _keep_result(counts, output, checkpoint)
+    return latest_result(spark, output, "dump_name string, n_nodes long", ["dump_name"])
 
 
 def stream_lines_per_hour(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -90,8 +87,25 @@ def stream_lines_per_hour(spark: SparkSession, tables_dir: str, output: str | No
         F.sum(F.col("titled").cast("long")).alias("titled_lines"),
     )
     result = hourly.select("dump_name", F.col("w.start").alias("window_start"), "lines", "titled_lines")
-    _run(result.writeStream.outputMode("complete").foreachBatch(_publish_whole(output)), checkpoint)
-    return latest(spark, output).select("dump_name", "window_start", "lines", "titled_lines")
+    _keep_result(result, output, checkpoint)
+    schema = "dump_name string, window_start timestamp, lines long, titled_lines long"
+    return latest_result(spark, output, schema, ["dump_name", "window_start"])
+
+
+def stalled_deliveries(spark: SparkSession, tables_dir: str, output: str | None = None,
+                       checkpoint: str | None = None, hours: float = 6) -> DataFrame:
+    """Silences of at least ``hours`` in the delivery of each dump: ``dump_name, silent_from, silent_until``.
+
+    The stream keeps when each dump was being loaded, and silences are read
+    off that.  Late lines therefore split, shorten or end a silence, and one
+    is reported once however often the job stops and goes on.
+    """
+    if hours <= 0:
+        raise ValueError(f"hours must be above 0, got {hours}")
+    output, checkpoint = _paths(spark, "loading-spells", output, checkpoint)
+    _keep_result(loading_spells(stream_table(spark, tables_dir, "wiki_dump"), hours), output, checkpoint)
+    schema = "dump_name string, stretch long, first timestamp, last timestamp"
+    return silences(latest_result(spark, output, schema, ["dump_name", "stretch"]), hours)
 
 
 def stream_rank_dump(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -99,23 +113,22 @@ def stream_rank_dump(spark: SparkSession, tables_dir: str, output: str | None =
     """Re-rank each dump whose lines arrive and publish its latest ranking whole.
 
     Every micro-batch appends its lines to a received-lines table, re-ranks the
-    dumps it touched from all their received lines, and publishes each of
-    those rankings as a new version; readers take every dump's latest
-    version, so a ranking is replaced whole, never partly.  Returns
+    dumps it touched from all their received lines, and stores each of those
+    rankings whole; readers take every dump's latest one.  Returns
     ``dump_name, node, rank``.
     """
     output, checkpoint = _paths(spark, "stream-rankings", output, checkpoint)
     received = f"{output}-lines"
 
-    def publish_rankings(batch: DataFrame, batch_id: int) -> None:
+    def store_rankings(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.select("line_id", "value", "dump_name")
         arrived.write.mode("append").partitionBy("dump_name").parquet(received)
         touched = batch.select("dump_name").distinct()
         # The given schema keeps dump names strings; copies, replayed ones too, go while parsing.
         lines = join_small(spark.read.schema(arrived.schema).parquet(received), touched, ["dump_name"], "left_semi")
         run = rank_parsed(parse_dump(lines, ["dump_name"]), iterations, damping)
-        publish(run.final.select("node", "rank", "dump_name"), output, batch_id, ["dump_name"])
+        append_part(run.final.select("dump_name", "node", "rank"), output, batch_id)
 
     lines = stream_table(spark, tables_dir, "wiki_dump")
-    _run(lines.writeStream.foreachBatch(publish_rankings), checkpoint)
-    return latest(spark, output, ["dump_name"]).select("dump_name", "node", "rank")
+    _run(lines.writeStream.foreachBatch(store_rankings), checkpoint)
+    return latest_result(spark, output, "dump_name string, node string, rank double", ["dump_name", "node"], replaced_by=["dump_name"])

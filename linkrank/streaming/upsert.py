@@ -1,14 +1,12 @@
 """Maintain a per-dump adjacency table by merging loaded batches into it.
 
 Lines are merged in batches of one load day (``loaded_at`` date, lines
-without a load time last).  The table is partitioned by dump and by a hash
-bucket of the node, and each batch publishes new versions of only the
-buckets it touches (see ``linkrank.sources.versioned``).  The ``line_id``
-values a batch merged are published in the same moment as its links; a line
-merged once is never merged again, so a rerun adds nothing twice.
-
-Buckets hold about ``NODES_PER_BUCKET`` nodes.  When the table outgrows them it
-is published once with more buckets; readers take the newest layout.
+without a load time last).  A batch appends one row for each page it names,
+with the links it adds and the ids of the lines they came from; nothing
+stored is written again.  Readers put the rows of a page together.
+
+Links and line ids stand in the same rows, so a batch that stopped half-way
+leaves whole rows behind, and the next run merges only the lines that are missing.
 """
 
 from __future__ import annotations
@@ -19,14 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import build_adjacency, parse_pages
-from linkrank.session import cut_lineage, scratch_path
+from linkrank.session import path_exists, scratch_path
 from linkrank.sources.dump import loaded_lines
-from linkrank.sources.versioned import exists, latest, next_version, publish, published
 
-NODES_PER_BUCKET = 50_000
-KEY = ["dump_name", "node"]
-LAYOUT = ["buckets", "dump_name", "bucket"]
-MERGED = "merged_lines"
+LINKS = "dump_name string, node string, links array<string>, line_ids array<long>, loaded string"
 
 
 def _load_days(lines: DataFrame) -> list[date | None]:
@@ -43,44 +37,19 @@ def _loaded_on(day: date | None) -> Column:
     return (loaded >= F.lit(day).cast("timestamp")) & (loaded < F.lit(day + timedelta(days=1)).cast("timestamp"))
 
 
-def _current(spark: SparkSession, table: str) -> tuple[DataFrame, int]:
-    """The table's rows in their newest layout, and its number of buckets."""
-    rows = latest(spark, table, LAYOUT)
-    buckets = rows.agg(F.max("buckets")).first()[0] or 1
-    return rows.where(F.col("buckets") == buckets), buckets
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, table: str, version: int, day: date | None = None,
-                nodes_per_bucket: int = NODES_PER_BUCKET) -> None:
+def merge_batch(spark: SparkSession, batch: DataFrame, table: str, day: date | None = None) -> None:
     """Merge the lines of one load day (``dump_name, line_id, value``) into ``table``.
 
     Only line ids merged for the same day are compared, since copies of a line
     are equal in every column.
     """
-    batch = batch.dropDuplicates(["line_id"])
-    stored = exists(spark, table)
     loaded = str(day)
-    if stored:
-        merged = published(spark, table, MERGED).where(F.col("loaded") == loaded).select("dump_name", "line_id")
-        batch = batch.join(merged, ["dump_name", "line_id"], "left_anti")
-    batch = cut_lineage(batch)
-    fresh = build_adjacency(parse_pages(batch, ["dump_name"]), ["dump_name"]).select("dump_name", "node", "links")
-    current, buckets = _current(spark, table) if stored else (None, 1)
-    nodes = fresh.count() + (current.count() if stored else 0)
-    grown = buckets
-    while grown * nodes_per_bucket < nodes:
-        grown *= 2
-    bucket = F.pmod(F.xxhash64("node"), F.lit(grown)).cast("int").alias("bucket")
-    fresh = fresh.select("dump_name", bucket, "node", "links")
-    if stored:
-        if grown == buckets:
-            touched = fresh.select("dump_name", "bucket").distinct()
-            current = current.join(touched, ["dump_name", "bucket"], "left_semi")
-        fresh = current.select("dump_name", bucket, "node", "links").unionByName(fresh).groupBy("dump_name", "bucket", "node").agg(
-            F.sort_array(F.flatten(F.collect_list("links"))).alias("links")
-        )
-    ids = batch.select("dump_name", "line_id", F.lit(loaded).alias("loaded"))
-    publish(fresh.withColumn("buckets", F.lit(grown)), table, version, LAYOUT, {MERGED: (ids, ["loaded"])})
+    records = parse_pages(batch.dropDuplicates(["line_id"]), ["dump_name"])
+    if path_exists(spark, table):
+        merged = spark.read.schema(LINKS).parquet(table).where(F.col("loaded") == loaded)
+        records = records.join(merged.select(F.explode("line_ids").alias("line_id")), "line_id", "left_anti")
+    added = records.groupBy("dump_name", "node").agg(F.flatten(F.collect_list("links")).alias("links"), F.collect_list("line_id").alias("line_ids"))
+    added.withColumn("loaded", F.lit(loaded)).write.mode("append").partitionBy("loaded").parquet(table)
 
 
 def upsert_adjacency(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -90,10 +59,8 @@ def upsert_adjacency(spark: SparkSession, tables_dir: str, table: str | None = N
     """
     table = table or scratch_path(spark, "adjacency")
     lines = loaded_lines(spark, tables_dir).select("dump_name", "line_id", "loaded_at", "value")
-    version = next_version(spark, table)
     for day in _load_days(lines):
-        merge_batch(spark, lines.where(_loaded_on(day)).select("dump_name", "line_id", "value"), table, version, day)
-        version += 1
-    if not exists(spark, table):
+        merge_batch(spark, lines.where(_loaded_on(day)).select("dump_name", "line_id", "value"), table, day)
+    if not path_exists(spark, table):
         return build_adjacency(parse_pages(lines, ["dump_name"]), ["dump_name"]).select("dump_name", "node", "links")
-    return _current(spark, table)[0].select("dump_name", "node", "links")
+    return build_adjacency(spark.read.schema(LINKS).parquet(table), ["dump_name"]).select("dump_name", "node", "links")

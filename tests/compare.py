@@ -10,7 +10,7 @@ import math
 
 import duckdb
 
-TABLES = ["wiki_dump", "rank_runs", "rank_checkpoints", "legacy_state_lines"]
+TABLES = ["wiki_dump", "rank_runs", "rank_checkpoints", "legacy_state_lines", "article_dump", "rank_run_log"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from linkrank.plans import dump_jobs, report_jobs
+from linkrank.plans import dump_jobs, report_jobs, structure_jobs
 from linkrank.plans.sql import expected_sql
 from tests.compare import duck
 from tests.conftest import data_root
@@ -41,6 +41,15 @@ def test_approx_most_linked_bounds(spark, tables):
         assert abs(estimate - exact[node]) <= 0.0005 * e, node
 
 
+@pytest.mark.parametrize("tables", DIRS)
+def test_pages_within_clicks_within_ten_percent(spark, tables):
+    tables_dir = os.path.join(data_root(), tables)
+    got = {(r["node"], r["clicks"]): r["reach_estimate"] for r in structure_jobs.pages_within_clicks(spark, tables_dir).collect()}
+    exact = {(node, clicks): n for node, clicks, n in duck(tables_dir).sql(expected_sql("reach_counts")).fetchall()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[key] - n) <= 0.1 * n for key, n in exact.items())
+
+
 def test_convergence_stops_at_first_small_change(spark):
     tables_dir = os.path.join(data_root(), "sf0.001")
     out = dump_jobs.rank_until_converged(spark, tables_dir, epsilon=1e-4, max_steps=60).collect()

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import random
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from linkrank.operators.clicks import click_routes, reach_estimates
+from linkrank.operators.loading import input_of_runs
 from linkrank.operators.order import running
 from linkrank.operators.redirects import follow_redirects, named_pages, redirect_targets
 from linkrank.operators.regions import link_regions
+from linkrank.operators.related import related_pages
+from linkrank.operators.reports import link_totals
 from linkrank.operators.split_pages import join_split_pages
 from linkrank.plans import dump_jobs, topic_jobs
 from linkrank.plans.ranking import rank_lines
@@ -104,3 +109,55 @@ def test_pages_run_on_over_partitions_and_every_line_is_placed(spark):
         (f, n, why) for f in "fg" for n, why in ((0, "before the first page"), (63, "page without a title"), (64, "page without a title"))]
     ranks = {r["node"] for r in rank_lines(pages.where("file_name = 'f'"), 1).final.collect()}
     assert ranks == {"Long", "Cut off", "A"} | {f"L{i}" for i in range(60)}
+
+
+def test_click_routes_and_reach(spark):
+    names = [f"n{i}" for i in range(6)]
+    edges = [("n0", "n2"), ("n0", "n1"), ("n0", "n1"), ("n2", "n3"), ("n1", "n3"), ("n3", "n0"), ("n3", "n3"), ("n4", "n0")]
+    table, titles = spark.createDataFrame(edges, "src string, dst string"), spark.createDataFrame([(n,) for n in names], "node string")
+    routes = {r["node"]: (r["clicks"], r["previous"]) for r in click_routes(table, titles, "n0").collect()}
+    assert routes == {"n0": (0, None), "n1": (1, "n0"), "n2": (1, "n0"), "n3": (2, "n1"), "n4": (None, None), "n5": (None, None)}
+    assert {r["clicks"] for r in click_routes(table, titles, "missing").collect()} == {None}
+    reach = {(r["node"], r["clicks"]): r["reach_estimate"] for r in reach_estimates(table, titles, 3).collect()}
+    assert [reach["n0", k] for k in (1, 2, 3)] == [3, 4, 4] and [reach["n4", k] for k in (1, 2, 3)] == [2, 4, 5]
+    assert {reach["n5", k] for k in (1, 2, 3)} == {1}
+
+
+@pytest.mark.parametrize("similarity, least_common", [(0.5, 3), (0.7, 1), (1.0, 2), (0.3, 2)])
+def test_related_pages_match_all_pairs(spark, similarity, least_common):
+    rng = random.Random(4)
+    sets = {f"p{i}": set(rng.sample(range(12), rng.randint(1, 9))) for i in range(40)}
+    sets |= {f"same{i}": {"hub", "x", "y"} for i in range(9)} | {"all": set(range(12))}
+    edges = [(page, f"t{t}") for page, targets in sets.items() for t in targets for _ in range(rng.randint(1, 2))]
+    got = {(r["node_a"], r["node_b"]): (r["common_targets"], r["similarity"]) for r in related_pages(spark.createDataFrame(edges, "src string, dst string"), similarity, least_common).collect()}
+    want = {}
+    for a in sets:
+        for b in sets:
+            common, either = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+            if a < b and common >= least_common and common / either >= similarity:
+                want[a, b] = common, common / either
+    assert got == want and len(want) >= 36
+
+
+def test_a_run_sees_what_was_loaded_up_to_its_start(spark):
+    def at(hour):
+        return datetime(2026, 12, 1, hour)
+
+    lines = [(i, "d", at(h)) for i, h in enumerate([3, 3, 5, 9])] + [(0, "d", at(3)), (7, "d", None), (8, "other", at(1))]
+    runs = [(1, "d", at(2)), (2, "d", at(3)), (2, "d", at(3)), (3, "d", at(8)), (4, "d", at(8)), (5, "none", at(8)), (6, "d", at(9))]
+    report = input_of_runs(spark.createDataFrame(runs, "log_id long, dump_name string, started_at timestamp"),
+                           spark.createDataFrame(lines, "line_id long, dump_name string, loaded_at timestamp"))
+    got = {r["log_id"]: (r["last_loaded_at"] and r["last_loaded_at"].hour, r["lines_seen"], r["lines_missed"]) for r in report.collect()}
+    assert got == {1: (None, 0, 4), 2: (3, 2, 2), 3: (5, 3, 1), 4: (5, 3, 1), 5: (None, 0, 0), 6: (9, 4, 0)}
+
+
+def test_link_totals_tell_missing_values_from_totals(spark):
+    day = datetime(2026, 12, 1, 23)
+    edges = [("d", day, "A", "File:x"), ("d", day, "A", "B"), ("d", None, "A", "B"), ("e", None, "A", "B"), ("e", None, "A", ":B")]
+    table = spark.createDataFrame(edges, "dump_name string, loaded_at timestamp, src string, dst string")
+    got = {tuple(r)[:6]: tuple(r)[6:] for r in link_totals(table).collect()}
+    assert got[None, None, None, True, True, True] == (5, 1, 3)
+    assert got[None, None, None, True, False, False] == (2, 1, 1)  # links without namespace and load day
+    assert got[None, None, None, True, False, True] == (3, 1, 1) and got[None, None, None, True, True, False] == (3, 1, 2)
+    assert got["d", None, date(2026, 12, 1), False, False, False] == (1, 1, 1) and got[None, "", None, True, False, True] == (1, 1, 1)
+    assert link_totals(table.limit(0)).count() == 0

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.legacy import NODE_SEPARATOR, RANK_SEPARATOR
 from linkrank.operators.reports import redelivered_lines, untitled_line_report
 from linkrank.plans import dump_jobs, report_jobs, run_jobs
-from linkrank.sources import versioned
+from linkrank.sources import parts
 from linkrank.sources.ranking_file import read_ranking_file, write_ranking_file
 from linkrank.streaming import jobs, upsert
 
@@ -29,43 +29,35 @@ def names(df, *columns):
     return sorted(tuple(r[c] if not isinstance(r[c], list) else tuple(r[c]) for c in columns) for r in df.collect())
 
 
-def test_replayed_versions_replace_and_unfinished_ones_stay_hidden(spark, scratch, monkeypatch):
-    path = f"{scratch}/t"
-    table = spark.createDataFrame([("020261201", 1), ("x", 2)], "dump_name string, n int")
-    assert not versioned.exists(spark, path) and versioned.next_version(spark, path) == 0
-    versioned.publish(table, path, 0, ["dump_name"])
-    versioned.publish(table, path, 0, ["dump_name"])
-    assert names(versioned.latest(spark, path, ["dump_name"]), "dump_name", "n") == [("020261201", 1), ("x", 2)]
-    # A publication that stops before its commit row leaves only files behind.
-    broken = table.withColumn("n", F.lit(9)).withColumn("version", F.lit(1).cast("long")).withColumn("attempt", F.lit("a"))
-    broken.write.mode("append").partitionBy("version", "attempt", "dump_name").parquet(f"{path}/rows")
-    assert names(versioned.latest(spark, path, ["dump_name"]), "n") == [(1,), (2,)]
-    assert versioned.next_version(spark, path) == 1
-    monkeypatch.setattr(versioned, "path_exists", lambda *_: (_ for _ in ()).throw(OSError("storage is down")))
-    with pytest.raises(OSError):
-        versioned.exists(spark, path)
-
-
-def test_merge_stopped_before_its_commit_adds_nothing_twice(spark, scratch, monkeypatch):
-    add_lines(spark, scratch, [(1, "007", 1, "<title>A</title> [[B]]"), (2, "007", 2, "<title>A</title> [[C]]")])
-    table, whole = f"{scratch}/adjacency", upsert.publish
-
-    def stop(df, path, version, keys, beside):
-        if version == 1:
-            df.withColumn("version", F.lit(1)).withColumn("attempt", F.lit("a")).write.mode("append").partitionBy("version", "attempt", *keys).parquet(f"{path}/rows")
-            raise RuntimeError("stopped")
-        whole(df, path, version, keys, beside)
-
-    monkeypatch.setattr(upsert, "publish", stop)
-    with pytest.raises(RuntimeError):
-        upsert.upsert_adjacency(spark, scratch, table)
-    monkeypatch.setattr(upsert, "publish", whole)
+def test_replayed_parts_count_once_and_unfinished_ones_stay_hidden(spark, scratch):
+    path, schema = f"{scratch}/t", "dump_name string, n int"
+    table = spark.createDataFrame([("020261201", 1), ("x", 2)], schema)
+
+    def latest(**options):
+        return names(parts.latest_result(spark, path, schema, ["dump_name"], **options), "dump_name", "n")
+
+    assert latest() == [] and parts.next_part(spark, path) == 0
     for _ in range(2):
-        assert names(upsert.upsert_adjacency(spark, scratch, table), "dump_name", "node", "links") == [("007", "A", ("B", "C"))]
+        parts.append_part(table, path, 0)
+    assert latest() == [("020261201", 1), ("x", 2)]
+    # A part that stops before it is listed as finished leaves only rows behind.
+    table.selectExpr("dump_name", "9 as n", "1L as part").write.mode("append").parquet(f"{path}/rows")
+    assert latest() == [("020261201", 1), ("x", 2)] and parts.next_part(spark, path) == 2
+    parts.append_part(table.where("n = 1").withColumn("n", F.lit(5)), path, 2)
+    assert latest() == [("020261201", 5)] and latest(replaced_by=["dump_name"]) == [("020261201", 5), ("x", 2)]
+
+
+def test_merge_stopped_half_way_adds_nothing_twice(spark, scratch):
+    add_lines(spark, scratch, [(1, "007", 1, "<title>A</title> [[B]]"), (2, "007", 2, "<title>A</title> [[C]]"), (3, "007", 2, "<title>D</title> [[C]] [[B]]")])
+    table = f"{scratch}/adjacency"
+    # A merge of the second day that stopped after one of its two pages.
+    half = spark.createDataFrame([("007", "A", ["C"], [2], "2026-12-02")], upsert.LINKS)
+    half.write.partitionBy("loaded").parquet(table)
+    for _ in range(2):
+        assert names(upsert.upsert_adjacency(spark, scratch, table), "dump_name", "node", "links") == [("007", "A", ("B", "C")), ("007", "D", ("B", "C"))]
+    assert spark.read.parquet(table).count() == 3
     add_lines(spark, scratch, [(i, "007", 2, f"<title>P{i}</title> [[A]]") for i in range(10, 60)])
-    monkeypatch.setattr(upsert.merge_batch, "__defaults__", (None, 8))
-    grown = upsert.upsert_adjacency(spark, scratch, table)
-    assert grown.count() == 51 and versioned.latest(spark, table, upsert.LAYOUT).agg(F.max("buckets")).first()[0] == 8
+    assert upsert.upsert_adjacency(spark, scratch, table).count() == 52
 
 
 def test_streams_take_lines_that_arrive_between_runs(spark, scratch):
@@ -83,28 +75,51 @@ def test_streams_take_lines_that_arrive_between_runs(spark, scratch):
     assert names(jobs.stream_parse_pages(spark, scratch, **paths["pages"]), "node") == [("A",), ("B",)]
 
 
-def test_a_second_stop_resumes_from_the_saved_steps(spark, scratch, monkeypatch):
-    state = [(1, 2, n, r, links, None) for n, r, links in (("A", 0.5, ["B", "C"]), ("B", 0.3, ["A"]), ("C", 0.2, []))]
-    spark.createDataFrame(state, "run_id long, step int, node string, rank double, links array<string>, written_at timestamp").write.parquet(
-        f"{scratch}/rank_checkpoints.parquet")
-    spark.createDataFrame([(1, "d", 0.85, 8, None, 2, "stopped", None)],
+def stopped_run(spark, folder, last_step, states):
+    """One stopped run of three pages, and its saved states by step."""
+    links = {"A": ["B", "C"], "B": ["A"], "C": []}
+    rows = [(1, step, n, r, links[n], None) for step, ranks in states.items() for n, r in ranks.items()]
+    spark.createDataFrame(rows, "run_id long, step int, node string, rank double, links array<string>, written_at timestamp").write.parquet(
+        f"{folder}/rank_checkpoints.parquet")
+    spark.createDataFrame([(1, "d", 0.85, 8, None, last_step, "stopped", None)],
         "run_id long, dump_name string, damping double, iterations int, top_k int, last_complete_step int, status string, started_at timestamp").write.parquet(
-        f"{scratch}/rank_runs.parquet")
+        f"{folder}/rank_runs.parquet")
+
+
+def same_ranking(got, want):
+    return [r[:2] for r in got] == [r[:2] for r in want] and all(abs(a[2] - b[2]) < 1e-12 for a, b in zip(got, want))
+
+
+def test_a_second_stop_resumes_from_the_saved_steps(spark, scratch, monkeypatch):
+    stopped_run(spark, scratch, 2, {2: {"A": 0.5, "B": 0.3, "C": 0.2}})
     want = names(run_jobs.resume_stopped_runs(spark, scratch), "position", "node", "rank")
-    whole, saved = run_jobs.publish, f"{scratch}/saved"
-    for stop_at in (3, 5):
-        def stop(df, path, version, keys, last=stop_at):
-            if version == last:
-                raise RuntimeError("stopped")
-            whole(df, path, version, keys)
-
-        monkeypatch.setattr(run_jobs, "publish", stop)
+    whole, saved = run_jobs.append_part, f"{scratch}/saved"
+    for steps in (2, 1):
+        left = [steps]
+
+        def stop(rows, path, part):
+            if path.endswith("ranks"):
+                if not left[0]:
+                    rows.selectExpr("*", f"{part}L as part").write.mode("append").parquet(f"{path}/rows")
+                    raise RuntimeError("stopped")
+                left[0] -= 1
+            whole(rows, path, part)
+
+        monkeypatch.setattr(run_jobs, "append_part", stop)
         with pytest.raises(RuntimeError):
             run_jobs.resume_stopped_runs(spark, scratch, saved)
-    monkeypatch.setattr(run_jobs, "publish", whole)
-    got = names(run_jobs.resume_stopped_runs(spark, scratch, saved), "position", "node", "rank")
-    assert [r[:2] for r in got] == [r[:2] for r in want] and all(abs(a[2] - b[2]) < 1e-12 for a, b in zip(got, want))
-    assert versioned.published(spark, saved).agg(F.min("step"), F.max("step")).first()[:] == (3, 8)
+    monkeypatch.setattr(run_jobs, "append_part", whole)
+    assert same_ranking(names(run_jobs.resume_stopped_runs(spark, scratch, saved), "position", "node", "rank"), want)
+    states = run_jobs.saved_states(spark, saved)
+    assert states.groupBy("step").count().orderBy("step").collect() == [(step, 3) for step in range(3, 9)]
+    assert {r["node"]: r["links"] for r in states.where("step = 8").collect()} == {"A": ["B", "C"], "B": ["A"], "C": []}
+
+
+def test_a_later_state_in_the_table_goes_before_the_saved_steps(spark, scratch):
+    stopped_run(spark, scratch, 7, {7: {"A": 0.9, "B": 0.4, "C": 0.7}})
+    parts.append_part(spark.createDataFrame([(1, 4, "A", 9.0)], "run_id long, step int, node string, rank double"), f"{scratch}/saved/ranks", 0)
+    got = names(run_jobs.resume_stopped_runs(spark, scratch, f"{scratch}/saved"), "position", "node", "rank")
+    assert len(got) == 3 and same_ranking(got, names(run_jobs.resume_stopped_runs(spark, scratch), "position", "node", "rank"))
 
 
 def test_legacy_lines_are_decoded_or_quarantined(spark, scratch):
@@ -117,6 +132,27 @@ def test_legacy_lines_are_decoded_or_quarantined(spark, scratch):
     assert names(spark.read.parquet(f"{scratch}/bad"), "line_no") == [(2,), (3,), (4,), (5,)]
 
 
+def test_late_lines_change_silences_and_a_restart_repeats_none(spark, scratch):
+    def at(line_id, dump, *hours):
+        rows = [(line_id + i, dump, "f", i, h and datetime(2026, 12, 1 + h // 24, h % 24), "x") for i, h in enumerate(hours)]
+        spark.createDataFrame(rows, LINE).coalesce(1).write.mode("append").parquet(f"{scratch}/wiki_dump.parquet")
+
+    def found():
+        rows = jobs.stalled_deliveries(spark, scratch, f"{scratch}/out", f"{scratch}/progress").collect()
+        hour = lambda t: t and (t.day - 1) * 24 + t.hour
+        return sorted((r["dump_name"], hour(r["silent_from"]), hour(r["silent_until"])) for r in rows)
+
+    at(1, "a", 1, 3, 8, 20, None)
+    at(10, "b", 2)
+    assert found() == [("a", 8, 20), ("b", 2, None)] == found()
+    at(20, "a", 13, 3)  # splits one silence into a short one and a shorter one
+    at(30, "b", 19)
+    assert found() == [("a", 13, 20), ("b", 2, 19)]
+    at(40, "a", 16)
+    assert found() == [("b", 2, 19)]
+    assert spark.read.parquet(f"{scratch}/out/rows").groupBy("part").count().agg(F.max("count")).first()[0] <= 6
+
+
 def test_reports_see_microseconds_separators_and_dumps_without_names(spark, scratch):
     rows = [(1, "d", "f", 1, datetime(2026, 12, 1, 0, 0, 0, us), "x") for us in (1, 2)] + [(2, "d", "f", 2, None, "\u0085"), (3, "d", "f", 3, None, " \t")]
     lines = spark.createDataFrame(rows, LINE)
