@@ -1,16 +1,16 @@
 """Extract the main text of web pages by removing what a site repeats.
 
-Every page is cut into its blocks of text (paragraphs, headings, list items,
-cells, ...).  Blocks are hashed and counted per host; those that recur on many
-pages are the site's template and go, and with them every larger element that
-recurs.  Of what is left, elements whose tag or class says that they are no
-article text (menus, forms, adverts, comments, ...) go too, as their content may
-change from page to page; elements around an article are never judged by name.
+Every element's subtree is hashed by the text in it and counted per host.
+Subtrees that recur on many pages are the site's template and go, unless they
+lie in an article.  Of what is left, elements whose tag or class says that they
+are no article text (menus, forms, adverts, comments, ...) go too, as their
+content may change from page to page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
@@ -21,41 +21,60 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.storage import written
 
-TEMPLATE_PAGES = 10  # different pages of a host on which a block must recur to count as template
+TEMPLATE_PAGES = 10  # different pages of a host on which a subtree must recur to count as template
 TEMPLATE_SHARE = 0.25  # and the share of the host's different pages that these must be
 
+# A tag ends at the first ">" outside quoted attribute values; an unclosed one takes the rest of the page.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|textarea|select|title|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*(?:>|\Z)",
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+)(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
+_ATTRIBUTE = re.compile(r"([^\s=/]++)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|[^\s]*+))?")
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split()
 )
 _CONTAINERS = frozenset("div section article main nav aside header footer form ul ol dl table figure details dialog menu fieldset button".split())
-_NO_TEXT = frozenset("nav aside footer form menu dialog button fieldset".split())
+_NO_TEXT = frozenset("nav aside footer menu dialog button fieldset".split())
 _ARTICLE = frozenset(("article", "main"))
-_ROLE = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_NO_TEXT_ROLE = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscribe|signup"
-    r"|nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|sidebar|side-bar|footer|masthead|site-header|page-header|topbar|toolbar"
-    r"|comments?|comment-list|disqus|respond|replies|related|recommended|share|sharing|social|widget|search|login)(?![a-z])",
-    re.I,
+# Names that a class or role gives to what is no article text.  These hold wherever they stand:
+_NEVER_TEXT = frozenset(
+    "comment comments comment-list comments-area comment-section comments-section post-comments user-comments reader-comments disqus disqus-thread respond replies "
+    "ad ads advert adverts advertisement advertising ad-slot ad-container ad-banner sponsored sponsor promo promotion "
+    "cookie cookies cookie-notice cookie-banner cookie-consent consent gdpr notice site-notice popup modal newsletter newsletter-signup subscribe signup".split()
 )
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+# These not around an article:
+_NO_TEXT_NAMES = frozenset(
+    "nav navbar navigation menu main-menu site-nav breadcrumb breadcrumbs pagination pager sidebar side-bar footer site-footer page-footer topbar toolbar overlay "
+    "related related-posts recommended share sharing share-buttons social social-links widget search search-form login contentinfo complementary".split()
+)
+# These neither around an article nor in one, where they hold its headline:
+_HEADERS = frozenset("header site-header page-header masthead banner".split())
+
+
+def _attributes(written: str) -> tuple[set[str], bool]:
+    """The names that a tag's class and role give it, and whether it is hidden."""
+    names, hidden = set(), False
+    for name, value in _ATTRIBUTE.findall(written):
+        name, value = name.lower(), value.strip("\"'").lower()
+        if name in ("class", "role"):
+            names.update(value.replace("_", "-").split())
+        hidden |= name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in "".join(value.split())
+    return names, hidden
 
 
-def page_parts(html: str) -> list[tuple[str, int, bool]]:
-    """Cut a page into blocks: the text, its hash, and whether the elements around it may hold article text.
+def page_parts(html: str) -> list[tuple[str, int | None, bool]]:
+    """Cut a page into blocks: the text, a hash of the subtree it stands in, and whether its elements may hold article text.
 
-    The hash also tells the block's tag and whether it lies in an article or
-    main element, so a menu entry never stands for a heading of the same words.
+    The subtree is that of the nearest element around the block, since any
+    larger subtree recurs only together with it.  Blocks beside an article, or
+    in no element, are subtrees of their own; those in an article have none.
     """
     blocks: list[tuple[list[str], int, str]] = [([], 0, "")]  # raw text pieces, innermost container, tag
-    parents, tags, named, hidden = [-1], ["html"], [False], [False]  # containers by number
-    open_at = [0]
+    parents, tags, articles, dropped, named = [0], ["html"], [False], [False], [False]  # containers by number
+    open_at, open_tags = [0], Counter()
     at = 0
     for m in _TOKEN.finditer(html):
         if m.start() > at:
@@ -69,35 +88,50 @@ def page_parts(html: str) -> list[tuple[str, int, bool]]:
             continue
         if tag in _CONTAINERS:
             if m[2]:
-                if any(tags[n] == tag for n in open_at[1:]):
-                    while tags[open_at.pop()] != tag:
-                        pass
+                while open_tags[tag]:
+                    closed = tags[open_at.pop()]
+                    open_tags[closed] -= 1
+                    if closed == tag:
+                        break
             elif not m[4].endswith("/"):
-                inside = any(tags[n] in _ARTICLE for n in open_at)
-                roles = " ".join(_ROLE.findall(m[4])) if m[4] else ""
-                parents.append(open_at[-1])
+                parent = open_at[-1]
+                names, hidden = _attributes(m[4]) if m[4] else ((), False)
+                gone = dropped[parent] or hidden or tag in _NO_TEXT or not _NEVER_TEXT.isdisjoint(names)
+                inside = articles[parent]
+                parents.append(parent)
                 tags.append(tag)
-                named.append(tag in _NO_TEXT or tag == "header" and not inside or bool(_NO_TEXT_ROLE.search(roles)))
-                hidden.append(bool(m[4] and _HIDDEN.search(m[4])))
+                dropped.append(gone)
+                articles.append(inside or tag in _ARTICLE and not gone)
+                # Forms wrap whole pages on some sites, so they are judged like names.
+                named.append(tag == "form" or not _NO_TEXT_NAMES.isdisjoint(names) or not inside and (tag == "header" or not _HEADERS.isdisjoint(names)))
                 open_at.append(len(tags) - 1)
+                open_tags[tag] += 1
         blocks.append(([], open_at[-1], "" if m[2] else tag))
     if at < len(html):
         blocks[-1][0].append(html[at:])
 
-    article = [tag in _ARTICLE for tag in tags]
-    for n in range(len(tags) - 1, 0, -1):  # articles and the containers around them
-        article[parents[n]] |= article[n]
-    within, plain = [False] * len(tags), [True] * len(tags)
+    around = [False] * len(tags)  # elements that hold an article
+    for n in range(len(tags) - 1, 0, -1):
+        around[parents[n]] |= around[n] or articles[n] and not articles[parents[n]]
+    around[0] = True
     for n in range(1, len(tags)):
-        within[n] = tags[n] in _ARTICLE or within[parents[n]]
-        plain[n] = plain[parents[n]] and not hidden[n] and (article[n] or not named[n])
-    parts = []
+        dropped[n] |= dropped[parents[n]] or named[n] and not around[n]
+    found, subtrees = [], [0] * len(tags)
     for pieces, n, tag in blocks:
         text = " ".join(unescape("".join(pieces).replace("\0", " ")).split())
         if text:
-            key = blake2b(f"{within[n]:d}{tag}\0{text}".encode("utf-8", "surrogatepass"), digest_size=8).digest()
-            parts.append((text, int.from_bytes(key, "little", signed=True), plain[n]))
-    return parts
+            digest = blake2b(f"{tag}\0{text}".encode("utf-8", "surrogatepass"), digest_size=8).digest()
+            found.append((text, int.from_bytes(digest, "little"), n))
+            subtrees[n] += found[-1][1]
+    for n in range(len(tags) - 1, 0, -1):
+        subtrees[parents[n]] += subtrees[n]
+
+    def subtree(key: int, n: int) -> int | None:
+        if articles[n]:
+            return None
+        return ((key if around[n] else subtrees[n]) + (1 << 63)) % (1 << 64) - (1 << 63)
+
+    return [(text, subtree(key, n), not dropped[n]) for text, key, n in found]
 
 
 def extract_main_text(
@@ -114,6 +148,8 @@ def extract_main_text(
     and ``n_chars``.  White space within a block becomes one space and blocks
     are joined by one space, in page order.
 
+    * A subtree recurs if it stands on ``template_pages`` different pages of the
+      host and on the share ``template_share`` of them; no text in an article is removed for that.
     * Null or empty html, or a page without article text, gives an empty text.
     * Pages without a host in their url share one group of templates.
     * Pages of a host with the same text count once, however often they are served.
@@ -134,7 +170,7 @@ def extract_main_text(
         .withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]*:?//([^/?#]*)", 1))),
         "page-parts",
     )
-    blocks = parsed.select("host", "page", F.explode(F.array_distinct("parts.key")).alias("key"))
+    blocks = parsed.select("host", "page", F.explode(F.array_distinct("parts.key")).alias("key")).where("key is not null")
     hosts = parsed.groupBy("host").agg(F.count_distinct("page").alias("pages"))
     recurring = blocks.groupBy("host", "key").agg(F.count_distinct("page").alias("found")).where(F.col("found") >= template_pages)
     # Each stands on a fixed share of the host's pages, so a host's list is no longer than a few pages' blocks.

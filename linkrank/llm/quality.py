@@ -19,6 +19,7 @@ from linkrank.llm.samples import labelled_sample
 
 SAMPLE_ROWS = 1_500  # labelled documents per class that the model is fitted on
 DICTIONARY_BYTES = 110 * 1024
+PIECE_BYTES = 4_000  # long texts train a dictionary in pieces of this size
 LEVEL = 3
 
 
@@ -50,7 +51,8 @@ class CompressionScorer:
 
 
 def _dictionary(texts: list[str]) -> bytes:
-    data = [t.encode("utf-8", "surrogatepass")[:4000] for t in texts]
+    whole = [t.encode("utf-8", "surrogatepass") for t in texts]
+    data = [t[at : at + PIECE_BYTES] for t in whole for at in range(0, len(t), PIECE_BYTES)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, data).as_bytes()
     except zstandard.ZstdError:  # too little text to train on: use it as it is

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLED_CHARS = 20_000  # characters taken from each sampled text
-
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, rows_per_label: int) -> DataFrame:
-    """About ``rows_per_label`` documents of each label, as ``text`` and ``label``.
+    """The whole texts of about ``rows_per_label`` documents of each label, as ``text`` and ``label``.
 
     Documents are chosen by a hash of their id, so the same rows give the same
     sample.  Only the chosen ids travel to the documents, whose other texts
@@ -24,6 +22,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         .join(F.broadcast(chosen), "id")
         .where("text != ''")
-        .select(F.substring("text", 1, SAMPLED_CHARS).alias("text"), "label")
+        .select("text", "label")
         .dropDuplicates(["text"])
     )

@@ -87,14 +87,16 @@ def toxicity_scores(
     ``score``.
 
     * Null and empty texts are scored as texts without words.
-    * If either label is missing, every score is the share of toxic labels (0 without labels).
+    * If no document has one of the labels, every score is the share of toxic labels (0 without labels).
     * Repeated rows and null ids get a row each; other columns are ignored.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null and label in (0, 1)")
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return source.select(F.col("id").alias(id_col), F.lit(float(1 in counts)).alias("score"))
+    labelled = {r["label"] for r in source.join(known, "id").select("label").distinct().collect()}
+    if len(labelled) < 2:
+        share = counts.get(1, 0) / max(1, sum(counts.values()))
+        return source.select(F.col("id").alias(id_col), F.lit(float(share)).alias("score"))
     words, beginnings = toxic_word_lists(labelled_sample(source, known, "id", "text", "label", SAMPLE_ROWS))
     lists = docs.sparkSession.sparkContext.broadcast((words, beginnings))
 
@@ -124,6 +126,8 @@ def _fit(rows: DataFrame, known: DataFrame, counts: dict[int, int]) -> tuple[GBT
         rows.join(chosen, "id").select("id", "label", "values", (F.pmod(F.xxhash64("id", F.lit("part")), F.lit(3)) == 0).alias("apart")),
         "toxicity-training",
     )
+    if vectors.select("apart", "label").distinct().count() < 4:  # too few documents to keep some apart
+        vectors = vectors.withColumn("apart", F.explode(F.array(F.lit(True), F.lit(False))))
     training = vectors.where("not apart").withColumn("features", array_to_vector("values"))
     model = GBTClassifier(labelCol="label", featuresCol="features", maxIter=12, maxDepth=3, stepSize=0.3, seed=7).fit(training)
     few = vectors.where("apart").where(chance < F.lit(float(CALIBRATION_ROWS)) / size)

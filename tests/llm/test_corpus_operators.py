@@ -18,7 +18,7 @@ from linkrank.llm.decontamination import contamination, drop_contaminated
 from linkrank.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups
 from linkrank.llm.exact_packing import exact_complement_plan, pack_documents
 from linkrank.llm.language_id import identify_language, language_samples
-from linkrank.llm.main_text import extract_main_text
+from linkrank.llm.main_text import extract_main_text, page_parts
 from linkrank.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from linkrank.llm.quality import drop_low_quality, quality_score
 from linkrank.llm.sharding import balanced_shards
@@ -280,6 +280,10 @@ def test_quality_and_toxicity_of_odd_tables(spark, texts):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {r[0] for r in docs.select(quality_score(docs, none)).collect()} == {0.5}
     assert {r["score"] for r in toxicity_scores(docs, none).collect()} == {0.0}
+    both = spark.createDataFrame([(1, 0), (2, 1), (901, 1)], "doc_id long, toxic int")
+    assert toxicity_scores(docs.limit(0), both).count() == 0
+    assert {round(r["score"], 3) for r in toxicity_scores(docs.where("doc_id > 2"), both).collect()} == {0.667}
+    assert toxicity_scores(docs, both).where("score between 0 and 1").count() == len(texts)
     labels = docs.selectExpr("doc_id", "cast(doc_id % 3 > 0 as int) as quality")
     assert drop_low_quality(docs, labels, 0.0).count() == len(texts)
 
@@ -301,6 +305,23 @@ def test_held_out_quality_and_toxicity(spark):
     assert sum((r["score"] >= 0.7) == (r["toxic"] == 1) for r in toxic) >= 0.97 * len(toxic)
 
 
+def test_telling_words_late_in_long_texts(spark):
+    """Invented documents that differ only after their first 20,000 characters."""
+    start = prose(4_000)
+    rows = []
+    for i in range(160):
+        bad, toxic = i % 2 == 0, i % 4 < 2
+        end = prose(1_500)
+        rows.append((i, f"{start} {end.upper().replace(' ', '!! ') if bad else end} {'you zworg blarf ' * 3 * toxic}", int(not bad), int(toxic)))
+    assert len(start) > 20_000
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int").repartition(4).cache()
+    docs, labels = table.select("doc_id", "text"), table.where("doc_id % 5 > 0").select("doc_id", "quality", "toxic")
+    scored = table.where("doc_id % 5 = 0").select("quality", quality_score(docs, labels).alias("score")).collect()
+    assert all((r["score"] >= 0.5) == (r["quality"] == 1) for r in scored)
+    toxic = toxicity_scores(docs, labels).join(table, "doc_id").where("doc_id % 5 = 0").collect()
+    assert all((r["score"] >= 0.7) == (r["toxic"] == 1) for r in toxic)
+
+
 def test_main_text(spark):
     template = '<div id="x1"><p>Our site since 1999</p></div>'
     page = (
@@ -336,7 +357,38 @@ def test_main_text_drops_repeated_lines_and_keeps_wrapped_articles(spark):
     )
     rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(12)]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
-    assert {r["page_id"]: r["text"] for r in got} == {i: f"Story {i} Told once {i}" for i in range(12)}
+    assert {r["page_id"]: r["text"] for r in got} == {i: f"Story {i} Told once {i} Write to the editor" for i in range(12)}
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<article><section id="search">Found</section><div class="market-share">Shares</div></article>', "Found Shares"),
+    ('<article><div class="mt-4 hidden md:block">Wide</div><div hidden>Gone</div><div style="display: none">Gone</div></article>', "Wide"),
+    ("<article><p data-x=it's>Don't go</p></article>", "Don't go"),
+    ('<article><p title="5" tall">Tall</p></article>', "Tall"),
+    ('<article>Story<section class="comments"><article class="comment">Nice</article></section></article><article class="comment">Me too</article>', "Story"),
+    ('<div class="comments"><article>Nice</article></div><form><main><header>Title</header>Story</main></form><div class="header">Site</div>', "Title Story"),
+    ('<article>Story<div class="sidebar">More</div><form>Sign up</form></article><aside><article>Teaser</article></aside>', "Story"),
+])
+def test_what_counts_as_article_text(html, text):
+    assert " ".join(part for part, _, may in page_parts(html) if may) == text
+
+
+def test_text_in_articles_is_never_template_and_subtrees_elsewhere_are(spark):
+    rng = random.Random(8)
+    boxes = [f"<div><p>{name}</p><ul><li>{name} 1<li>{name} 2</ul></div>" for name in "abcdefgh"]
+    chosen = [[i for i in range(8) if rng.random() < (i + 1) / 10] for _ in range(40)]
+    rows = [(n, f"https://a.example/{n}", "".join(boxes[i] for i in of_page) + f"<article><h1>Weather</h1><p>Dry and sunny.</p>{n}</article>") for n, of_page in enumerate(chosen)]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    recurring = {i for i in range(8) if sum(i in of_page for of_page in chosen) >= 10}
+    assert 2 < len(recurring) < 8
+    for n, of_page in enumerate(chosen):
+        kept = "".join(f"{'abcdefgh'[i]} {'abcdefgh'[i]} 1 {'abcdefgh'[i]} 2 " for i in of_page if i not in recurring)
+        assert got[n] == f"{kept}Weather Dry and sunny. {n}"
+
+
+def test_unclosed_tags_are_read_in_little_time():
+    assert page_parts("<p>a</p>" + "<a " * 400_000)[0][0] == "a"
+    assert len(page_parts("<div><p>x" * 50_000)) == 50_000
 
 
 @pytest.mark.skipif("TEST_DATA_DIR" not in os.environ, reason="needs the corpus tables")
