@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.clicks import click_routes, reach_estimates
 from linkrank.operators.loading import input_of_runs
+from linkrank.operators.mentions import suggest_links
 from linkrank.operators.order import running
 from linkrank.operators.redirects import follow_redirects, named_pages, redirect_targets
 from linkrank.operators.regions import link_regions
@@ -161,3 +162,14 @@ def test_link_totals_tell_missing_values_from_totals(spark):
     assert got[None, None, None, True, False, True] == (3, 1, 1) and got[None, None, None, True, True, False] == (3, 1, 2)
     assert got["d", None, date(2026, 12, 1), False, False, False] == (1, 1, 1) and got[None, "", None, True, False, True] == (1, 1, 1)
     assert link_totals(table.limit(0)).count() == 0
+
+
+def test_suggested_links_are_whole_unlinked_mentions(lines_of):
+    texts = [
+        "<title>Kave</title> the KAVE Treaty, kave's kave [[Old|x]] treaty and Old; old Ulm<br>hall",
+        "<title>Kave Treaty</title> signed in Kave (river) [[Ulm Hall#History|there]] ulm hall",
+        "<title>Ulm Hall</title>", "<title>ulm-hall</title> Ulm Hall", "<title>Old</title>", "<title>!?</title> !?", "Kave without a title",
+        "<title>Kave</title> kave treaty",
+    ]
+    got = {(r["node"], r["suggested"]): r["mentions"] for r in suggest_links(lines_of(texts)).collect()}
+    assert got == {("Kave", "Kave Treaty"): 2, ("Kave Treaty", "Kave"): 1}
