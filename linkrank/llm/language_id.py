@@ -8,27 +8,28 @@ into that sample, wins.
 
 from __future__ import annotations
 
-import zlib
+import random
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_CHARS = 30_000  # letters and spaces learned per language
-SAMPLE_ROWS = 400  # labelled documents per language that they are taken from
+SAMPLE_PASSAGES = 400  # passages learned per language, drawn from all of its labelled text
+PASSAGE_CHARS = 200
 BLOCK = 256  # texts are parsed in blocks of this many characters, all blocks at once
-SPACE, PAD, UNKNOWN = 0, 1, 2
+SPACE, UNKNOWN = 0, 1
+TARGET = (1 << 32) - 1
 
-_parsers: dict[int, "CrossParser"] = {}
 
+def _automaton(text: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix automaton of ``text`` as one sparse table, and where each character leads from the root.
 
-def _automaton(text: np.ndarray, alphabet: int) -> np.ndarray:
-    """Transition table of the suffix automaton of ``text``.
-
-    Entries are row starts, so a step is ``table[state + character]``.  Row 0
-    is unused: 0 means that no substring goes on this way.  Row 1 is the root.
+    A state is a place in the table.  The step over character ``c`` stands at
+    ``table[state + c]``: the state it belongs to in the upper 32 bits and the
+    next state in the lower ones.  If it belongs to another state, no substring
+    goes on this way.  States so share one table whatever the alphabet's size.
     """
     moves: list[dict[int, int]] = [{}, {}]
     link, longest = [0, 0], [0, 0]
@@ -56,11 +57,26 @@ def _automaton(text: np.ndarray, alphabet: int) -> np.ndarray:
                     moves[at][c] = copy
                     at = link[at]
         last = new
-    table = np.zeros((len(moves), alphabet), dtype=np.int32)
-    for state, to in enumerate(moves):
-        table[state, list(to)] = np.fromiter(to.values(), np.int32, len(to)) * alphabet
-    table[:, PAD] = alphabet
-    return table.ravel()
+    room = 3 * sum(map(len, moves)) + 2 * len(moves)
+    taken, filled = bytearray(room + 1), bytearray(room + 1 + alphabet)
+    places = [0] * len(moves)
+    draw = random.Random(0).random
+    for state in sorted(range(1, len(moves)), key=lambda s: -len(moves[s])):  # states with many steps are hardest to fit
+        place = 1 + int(draw() * room)
+        while taken[place] or any(filled[place + c] for c in moves[state]):
+            place = 1 + int(draw() * room)
+        places[state] = place
+        taken[place] = 1
+        for c in moves[state]:
+            filled[place + c] = 1
+    table = np.full(len(filled), -1, dtype=np.int64)
+    for place, steps in zip(places, moves):
+        for c, to in steps.items():
+            table[place + c] = place << 32 | places[to]
+    first = np.zeros(alphabet, dtype=np.int64)  # no step belongs to 0, so an unknown character is a phrase of its own
+    for c, to in moves[1].items():
+        first[c] = places[to]
+    return table, first
 
 
 class CrossParser:
@@ -68,16 +84,15 @@ class CrossParser:
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
-        letters = sorted({c for s in samples.values() for c in s.lower() if c.isalpha()})[:250]
-        self.alphabet = UNKNOWN + 1 + len(letters)
-        self.codes = np.full(0x110000, SPACE, dtype=np.uint8)
+        letters = sorted({c for s in samples.values() for c in s.lower() if c.isalpha()})
+        self.codes = np.full(0x110000, SPACE, dtype=np.int32)
         self.codes[[c for c in range(0x110000) if chr(c).isalpha()]] = UNKNOWN
         for code, letter in enumerate(letters, UNKNOWN + 1):
             self.codes[[ord(c) for c in {letter, letter.upper()} if len(c) == 1]] = code
-        self.tables, self.costs = [], []
+        self.automata, self.costs = [], []
         for language in self.languages:
-            text = self.encode([samples[language]])[0][:SAMPLE_CHARS]
-            self.tables.append(_automaton(text, self.alphabet))
+            text = self.encode([samples[language]])[0]
+            self.automata.append(_automaton(text, UNKNOWN + 1 + len(letters)))
             self.costs.append(np.log2(len(text) + 2))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -100,16 +115,19 @@ class CrossParser:
         order = np.argsort(-lengths, kind="stable")  # blocks still being parsed stay in front
         owner, starts, lengths = owner[order], starts[order], lengths[order]
         phrases = np.ones((len(self.languages), len(owner)))
-        states = [np.full(len(owner), self.alphabet, dtype=np.int32) for _ in self.languages]
+        states = [np.zeros(len(owner), dtype=np.int64) for _ in self.languages]
         for k in range(int(lengths.max(initial=0))):
             n = int(np.searchsorted(-lengths, -k))
             c = codes[starts[:n] + k]
-            for table, state, count in zip(self.tables, states, phrases):
-                to = table[state[:n] + c]
-                ended = to == 0
+            for (table, first), state, count in zip(self.automata, states, phrases):
+                if k == 0:
+                    state[:] = first[c]
+                    continue
+                step = table[state[:n] + c]
+                ended = step >> 32 != state[:n]
                 count[:n] += ended
                 # The character that ended a phrase begins the next one.
-                state[:n] = np.maximum(np.where(ended, table[self.alphabet : 2 * self.alphabet][c], to), self.alphabet)
+                state[:n] = np.where(ended, first[c], step & TARGET)
         bits = np.stack([np.bincount(owner, p * cost, len(texts)) for p, cost in zip(phrases, self.costs)], axis=1) if self.languages else np.zeros((len(texts), 0))
         return bits, sizes
 
@@ -119,26 +137,29 @@ def _letters(text: str | None) -> bool:
 
 
 def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, str]:
-    """Up to ``SAMPLE_CHARS`` characters of text per language, from documents chosen by a hash of their text."""
+    """``SAMPLE_PASSAGES`` different passages of text per language, or all where there are fewer.
+
+    Every passage of every labelled text is as likely as any other, wherever it
+    stands.  Passages are chosen by a hash, so the same rows give the same
+    sample.  Null or empty texts and null languages are left out.
+    """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text != '' and lang is not null")
-    counts = known.groupBy("lang").count()
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    rows = (
-        known.join(F.broadcast(counts), "lang")
-        .where(chance < F.lit(float(SAMPLE_ROWS)) / F.col("count"))
-        .select("lang", F.substring("text", 1, 2 * SAMPLE_CHARS // 100).alias("text"))
-        .distinct()
-        .collect()
+    known = known.withColumn("key", F.xxhash64("text")).withColumn("passages", F.ceil(F.length("text") / PASSAGE_CHARS))
+    # Copies of a text choose the same passages, so a language's different texts are what counts.
+    totals = known.groupBy("lang").agg((F.approx_count_distinct("key") * F.avg("passages")).alias("total"))
+    draw = F.expr("pmod(xxhash64(key, passage), 1000000000)")
+    ranked = (
+        known.join(F.broadcast(totals), "lang")
+        .withColumn("passage", F.explode(F.expr("sequence(0, passages - 1)")))
+        .where(draw < F.lit(4e9 * SAMPLE_PASSAGES) / F.col("total"))
+        .select("lang", F.expr(f"substring(text, int(passage * {PASSAGE_CHARS} + 1), {PASSAGE_CHARS})").alias("text"), draw.alias("draw"))
+        .groupBy("lang", "text").agg(F.min("draw").alias("draw"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
     )
     samples: dict[str, list[str]] = {}
-    for r in sorted(rows, key=lambda r: (r["lang"], hash_order(r["text"]))):
+    for r in ranked.where(F.col("rank") <= SAMPLE_PASSAGES).orderBy("lang", "rank").collect():
         samples.setdefault(r["lang"], []).append(r["text"])
-    return {lang: "\n".join(texts)[: 2 * SAMPLE_CHARS] for lang, texts in samples.items()}
-
-
-def hash_order(text: str) -> int:
-    """A fixed order of texts that does not favour any beginning."""
-    return zlib.crc32(text.encode("utf-8", "surrogatepass"))
+    return {lang: "\n".join(texts) for lang, texts in samples.items()}
 
 
 def identify_language(docs: DataFrame, samples: dict[str, str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -153,15 +174,10 @@ def identify_language(docs: DataFrame, samples: dict[str, str], id_col: str = "d
     * Equal costs go to the language first in the alphabet.
     * Repeated rows and null ids get a row each; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(samples)
+    shared = docs.sparkSession.sparkContext.broadcast(CrossParser(samples))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        key = hash(tuple(sorted(known.items())))
-        if key not in _parsers:
-            _parsers.clear()
-            _parsers[key] = CrossParser(known)
-        parser = _parsers[key]
+        parser = shared.value
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
