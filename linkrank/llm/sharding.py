@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.placement import number_within
 from linkrank.llm.storage import written
+from linkrank.llm.tokens import token_counts
 
 BUNDLES = 4096  # bundles of small groups; a group above 1/BUNDLES of anything is placed by itself
 MEASURES = ("size", "tokens", "rows")
@@ -37,11 +38,13 @@ def assign_shards(vectors: np.ndarray, shards: int) -> np.ndarray:
     return placed
 
 
-def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def balanced_shards(
+    docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text", tokenizer_path: str | None = None
+) -> DataFrame:
     """Give every document a shard and a place in it.
 
     Returns one row per row of ``docs``: ``id_col``, ``size`` (UTF-8 bytes plus
-    one), ``tokens`` (words by spaces), ``text_crc32``, ``shard`` (from 0) and
+    one), ``tokens`` (ids that the tokenizer gives its text), ``text_crc32``, ``shard`` (from 0) and
     ``slot`` (gapless from 0 within the shard).
 
     * Rows of equal text share a shard, unless their group outgrows one; then
@@ -57,13 +60,13 @@ def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
             F.col(id_col).alias("id"),
             F.monotonically_increasing_id().alias("row"),
             (F.octet_length(text) + 1).cast("long").alias("size"),
-            (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1).cast("long").alias("tokens"),
+            token_counts(docs, text_col, tokenizer_path).alias("tokens"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
             F.unhex(F.md5(text.cast("binary"))).alias("text_key"),
         ),
         "shard-rows",
     )
-    total = rows.agg(F.sum("size"), F.sum("tokens"), F.count("*")).first()
+    total = rows.agg(F.sum("size"), F.greatest(F.sum("tokens"), F.lit(1)), F.count("*")).first()
     if not total[2]:
         return rows.select(F.col("id").alias(id_col), "size", "tokens", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     groups = written(rows.groupBy("text_key").agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")), "shard-groups")

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from unicodedata import is_normalized
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 END_OF_TEXT = 1  # id put after every document
-CACHED_WORDS = 1_000_000  # encoded words that one Python worker remembers
+CACHE_BYTES = 200_000_000  # memory for the encoded words that one Python worker remembers
+ENTRY_BYTES = 100  # what the dictionary itself takes for a word
+LARGEST_ENTRY = 1_000  # bytes; longer words, such as unspaced passages, rarely recur and are not kept
 
 _encoders: dict[tuple[int, str], Callable[[str], bytes]] = {}
 
@@ -42,6 +46,7 @@ class _Words(dict):
 
     def __init__(self, tokenizer: Tokenizer, dtype: str):
         super().__init__()
+        self.held = 0  # bytes
         self.tokenizer = tokenizer
         self.code = {2: "H", 4: "I"}[np.dtype(dtype).itemsize]
         self.spelled = _ByteCharacters(tokenizer)
@@ -65,9 +70,13 @@ class _Words(dict):
             ids = self[lowered] if lowered != word else array(self.code, self.known(word)).tobytes()
         else:
             ids = array(self.code, self.full(word)).tobytes()
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids
+        size = sys.getsizeof(word) + sys.getsizeof(ids) + ENTRY_BYTES
+        if size <= LARGEST_ENTRY:
+            if self.held + size > CACHE_BYTES:
+                self.clear()
+                self.held = 0
+            self[word] = ids
+            self.held += size
         return ids
 
 
@@ -104,6 +113,19 @@ def read_tokenizer(spark, path: str | None = None) -> str:
         return f.read()
 
 
+def token_counts(docs: DataFrame, text_col: str, tokenizer_path: str | None = None) -> Column:
+    """The number of token ids of each whole text of ``docs``; none for a null or empty one."""
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(read_tokenizer(spark, tokenizer_path))
+
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        encode = text_encoder(shared.value)
+        return pd.Series([len(encode(text or "")) // 4 for text in texts], dtype="int64")
+
+    return count(F.col(text_col))
+
+
 def token_pieces(
     docs: DataFrame, id_col: str, text_col: str, capacity: int, tokenizer_path: str | None = None, with_ids: bool = False
 ) -> DataFrame:
