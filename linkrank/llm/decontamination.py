@@ -36,7 +36,7 @@ def benchmark_windows(benchmark: DataFrame, item_col: str = "item_id", text_col:
     return (
         sized.withColumn("at", F.explode(F.expr("sequence(1, size(words) - width + 1)")))
         .groupBy(_passage("at", "width").alias("window"), "width")
-        .agg(F.collect_set("item").alias("items"))
+        .agg(F.array_sort(F.collect_set("item")).alias("items"))
         .withColumn("hash", F.xxhash64("window"))
     )
 
@@ -75,17 +75,16 @@ def contamination(
         .select("id", "row", "n_words", "items",
                 F.when(F.col("at") > 0, F.struct(F.col("at").alias("first"), F.expr("at + width - 1").alias("last"))).alias("hit"))
     )
-    merged = (
-        "aggregate(hits, cast(array() as array<struct<first:int,last:int>>), (spans, h) -> "
-        "if(size(spans) > 0 and h.first <= element_at(spans, -1).last + 1, "
-        "concat(slice(spans, 1, size(spans) - 1), array(named_struct('first', element_at(spans, -1).first, 'last', greatest(element_at(spans, -1).last, h.last)))), "
-        "concat(spans, array(h))))"
-    )
+    # With first and last words sorted apart, a span ends behind the i-th last word
+    # exactly where the next first word leaves a gap to it.
+    starts = "filter(firsts, (f, i) -> i = 0 or f > get(lasts, i - 1) + 1)"
+    ends = "filter(lasts, (l, i) -> i = size(lasts) - 1 or get(firsts, i + 1) > l + 1)"
     return (
         hits.groupBy("row")
-        .agg(F.first("id").alias("id"), F.max("n_words").alias("n_words"), F.array_sort(F.collect_set("hit")).alias("hits"),
-             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-        .withColumn("spans", F.expr(merged))
+        .agg(F.first("id").alias("id"), F.max("n_words").alias("n_words"),
+             F.sort_array(F.collect_list("hit.first")).alias("firsts"), F.sort_array(F.collect_list("hit.last")).alias("lasts"),
+             F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+        .withColumn("spans", F.expr(f"zip_with({starts}, {ends}, (f, l) -> named_struct('first', f, 'last', l))"))
         .withColumn("n_hit", F.expr("aggregate(spans, 0L, (n, s) -> n + s.last - s.first + 1)"))
         .select(F.col("id").alias(id_col), "n_words", "n_hit", "items", "spans",
                 ((F.col("n_hit") > 0) & (F.col("n_hit") * 20 >= F.col("n_words"))).alias("contaminated"))

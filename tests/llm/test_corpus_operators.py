@@ -7,17 +7,19 @@ import itertools
 import os
 import random
 import re
+import sys
+import time
 import zlib
 
 import numpy as np
 import pytest
 
-from linkrank.llm import components, corpus_jobs, near_duplicates
+from linkrank.llm import components, corpus_jobs, near_duplicates, tokens
 from linkrank.llm.components import component_roots
 from linkrank.llm.decontamination import contamination, drop_contaminated
 from linkrank.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups
 from linkrank.llm.exact_packing import exact_complement_plan, pack_documents
-from linkrank.llm.language_id import identify_language, language_samples
+from linkrank.llm.language_id import CrossParser, identify_language, language_samples
 from linkrank.llm.main_text import extract_main_text, page_parts
 from linkrank.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from linkrank.llm.quality import drop_low_quality, quality_score
@@ -152,6 +154,9 @@ def test_contamination_matches_brute_force(spark, texts):
         r = got[i]
         assert (r["n_words"], r["n_hit"], r["items"]) == (len(w), len(hit), sorted(found)), text[:80]
         assert r["contaminated"] == (bool(hit) and 20 * len(hit) >= len(w))
+        edges = [(k + 1 in hit) != (k in hit) for k in range(-1, len(w))]
+        at = [k + 1 for k, edge in enumerate(edges) if edge]
+        assert [(span["first"], span["last"]) for span in r["spans"]] == [(a, b - 1) for a, b in zip(at[::2], at[1::2])]
     dirty = {i for i, r in got.items() if r["contaminated"]}
     left = drop_contaminated(documents(spark, docs), benchmark)
     assert {r["doc_id"] for r in left.select("doc_id").collect()} == set(got) - dirty
@@ -161,6 +166,15 @@ def test_contamination_matches_brute_force(spark, texts):
     assert contamination(documents(spark, docs).limit(0), benchmark).count() == 0
 
 
+def test_many_separate_benchmark_passages_in_one_text(spark):
+    benchmark = spark.createDataFrame([(1, "tiny item"), (2, "item x"), (3, "tiny")], "item_id long, text string")
+    docs = documents(spark, ["tiny item . word word " * 40_000])
+    start = time.monotonic()
+    found = contamination(docs, benchmark).selectExpr("n_hit", "size(spans) as spans", "items").first()
+    assert (found["n_hit"], found["spans"], found["items"]) == (80_000, 40_000, ["1", "3"])
+    assert time.monotonic() - start < 15
+
+
 def test_exact_duplicates_match_brute_force(spark):
     docs = ODD + ["a b c", "ab c", "abc", "a  bc", "A b c", "a bc", "a  bc"]
     got = {r["doc_id"]: r for r in exact_duplicate_groups(documents(spark, docs)).collect()}
@@ -202,6 +216,19 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, texts):
     assert balanced_shards(documents(spark, ["a"]).limit(0), 4).count() == 0
 
 
+def test_shards_share_the_tokens_of_unspaced_text(spark):
+    from tokenizers import Tokenizer
+
+    unspaced = ["".join(map(chr, RANDOM.choices(range(0x4E00, 0x5E00), k=RANDOM.randint(5, 60)))) for _ in range(700)]
+    docs = unspaced + [prose(RANDOM.randint(1, 60)) for _ in range(700)]
+    tokenizer = Tokenizer.from_str(read_tokenizer(spark))
+    held = [0] * 4
+    for r in balanced_shards(documents(spark, docs), 4).collect():
+        assert r["tokens"] == len(tokenizer.encode(docs[r["doc_id"] - 1], add_special_tokens=False).ids)
+        held[r["shard"]] += r["tokens"]
+    assert max(held) <= 1.05 * min(held)
+
+
 @pytest.mark.parametrize("plan", [exact_complement_plan, best_fit_decreasing_plan])
 def test_plans_hold_every_piece_once(plan):
     for capacity, n in ((10, 30), (64, 400), (4096, 3000)):
@@ -261,6 +288,20 @@ def test_word_lookup_gives_the_tokenizers_ids(spark):
         assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_remembered_words_hold_their_memory_limit(spark, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 20_000)
+    definition = read_tokenizer(spark)
+    tokenizer = Tokenizer.from_str(definition)
+    words = tokens._Words(tokenizer, "<u4")
+    unspaced = ["".join(map(chr, RANDOM.choices(range(0x4E00, 0x5E00), k=n))) for n in (3, 80, 5_000) for _ in range(40)]
+    for word in unspaced + VOCABULARY:
+        assert np.frombuffer(words[word], "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids
+        assert sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in words.items()) <= 20_000
+    assert words and max(map(len, words)) < 1_000
+
+
 def test_languages_of_held_out_text(spark):
     # Invented languages: words over different syllables.
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["schen", "ung", "ver", "lich"], "cc": ["ção", "nhe", "lo", "qui"]}
@@ -275,6 +316,44 @@ def test_languages_of_held_out_text(spark):
     assert identify_language(documents(spark, ["abc"]), {}).first()["lang_pred"] == "und"
 
 
+def test_phrase_counts_match_brute_force():
+    samples = {"aa": prose(300), "bb": prose(200).upper(), "cc": "数据 仓库 données"}
+    parser = CrossParser(samples)
+
+    def phrases(text: str, sample: str) -> int:
+        """Longest matches from left to right; an unknown character is a phrase of its own."""
+        count, at = 0, 0
+        while at < len(text):
+            end = at + 1
+            while end < len(text) and text[at : end + 1] in sample:
+                end += 1
+            count, at = count + 1, end
+        return count
+
+    texts = [prose(n) for n in (1, 5, 30)] + ["q", "qq数据z", "数据仓库", "données x données", edited(samples["aa"][:180], 3)]
+    bits, _ = parser.costs_of(texts)
+    for text, row in zip(texts, bits):
+        for language, cost, unit in zip(parser.languages, row, parser.costs):
+            assert round(cost / unit) == phrases(text.lower() + " ", samples[language].lower() + " "), (text, language)
+
+
+def test_languages_that_differ_late_or_in_rare_letters(spark):
+    """Invented languages: two that share 5,000 characters of opening text, two with 900 letters each."""
+    opening = prose(1_000)
+    letters = {"cc": range(0x4E00, 0x4E00 + 900), "dd": range(0x4E00 + 600, 0x4E00 + 1_500)}
+    words = {"aa": ["kalomi", "tuka", "milotu"], "bb": ["schenung", "verlich", "ungver"]}
+
+    def made(language: str) -> str:
+        if language in letters:
+            return "".join(map(chr, RANDOM.choices(letters[language], k=400)))
+        return f"{opening} {' '.join(RANDOM.choices(words[language], k=900))}"
+
+    learned = spark.createDataFrame([(made(k), k) for k in ("aa", "bb", "cc", "dd") for _ in range(40)], "text string, lang string")
+    held = [k for k in ("aa", "bb", "cc", "dd") for _ in range(5)]
+    got = identify_language(documents(spark, [made(k) for k in held]), language_samples(learned)).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in got] == held
+
+
 def test_quality_and_toxicity_of_odd_tables(spark, texts):
     docs = documents(spark, texts)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
