@@ -103,26 +103,51 @@ def _similar(x: np.ndarray, y: np.ndarray, share: Fraction) -> bool:
     return shared * share.denominator >= share.numerator * (less + more - shared)
 
 
-def _links_between_components(shingle_words: int, similarity: float):
-    """A function for mapInArrow over rows sorted by ``bucket``, ``low`` and ``high``: links between components.
+def _each_meeting(judge, result):
+    """A function for mapInArrow over rows sorted by ``bucket``, ``low`` and ``high``.
 
     Rows with equal values of the three are one meeting of two blocks, or of a
-    block with itself.  Every pair from different components is judged unless
-    links found in the same meeting have joined the two already.
+    block with itself.  ``judge`` picks row numbers of a meeting, and ``result``
+    turns those of many meetings into a table.
+    """
+
+    def judged(rows: pa.Table, starts: np.ndarray) -> list[pa.RecordBatch]:
+        picked = [s + judge(rows.slice(s, e - s)) for s, e in zip(starts[:-1].tolist(), starts[1:].tolist())]
+        return result(rows, np.concatenate(picked)).to_batches()
+
+    def run(batches):
+        rows = None
+        for batch in batches:
+            new = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rows, new]) if rows else new
+            keys = np.stack([rows.column(c).to_numpy() for c in ("bucket", "low", "high")])
+            starts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)][: keys.shape[1]])
+            if len(starts) > 1:  # the last meeting may go on in the next batch
+                yield from judged(rows, starts)
+                rows = rows.slice(starts[-1])
+        if rows:
+            yield from judged(rows, np.array([0, len(rows)]))
+
+    return run
+
+
+def _pairs_of_meeting(similarity: float):
+    """A function that lists a meeting's pairs from different components that may reach the threshold.
+
+    It returns their signature matches and both row numbers.  A pair is listed
+    only in the first bucket that it shares.
     """
     needed = least_matches(similarity)
-    share = Fraction(str(similarity))
     width = band_rows(similarity)
 
-    def meeting(rows: pa.Table) -> list[tuple[int, int]]:
-        parts = rows.column("component").combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    def pairs(rows: pa.Table, parts: np.ndarray) -> np.ndarray:
         if (parts == parts[0]).all():
-            return []
+            return np.zeros((3, 0), dtype=np.int64)
         band, low, high = (rows.column(c)[0].as_py() for c in ("band", "low", "high"))
         signatures = _signature_rows(rows.column("signature"))
         block = rows.column("block").to_numpy()
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        near = []
+        near = [np.zeros((3, 0), dtype=np.int64)]
         for k in range(0, len(left), 64):
             i, j = (side.ravel() for side in np.meshgrid(left[k : k + 64], right, indexing="ij"))
             apart = (parts[i] != parts[j]) & ((low != high) | (i < j))
@@ -134,37 +159,51 @@ def _links_between_components(shingle_words: int, similarity: float):
                 equal = (signatures[i, b * width : (b + 1) * width] == signatures[j, b * width : (b + 1) * width]).all(axis=1)
                 first &= equal == (b == band)
             near.append(np.stack([matches[first], i[first], j[first]]))
-        matches, i, j = np.concatenate(near, axis=1)
+        return np.concatenate(near, axis=1)
+
+    return pairs
+
+
+def _components(rows: pa.Table) -> np.ndarray:
+    return rows.column("component").combine_chunks().dictionary_encode().indices.to_numpy().copy()
+
+
+def _members_in_reach(similarity: float):
+    """A function for mapInArrow: keep the members of each meeting that stand in a pair worth comparing."""
+    pairs = _pairs_of_meeting(similarity)
+    return _each_meeting(
+        lambda rows: np.unique(pairs(rows, _components(rows))[1:]),
+        lambda rows, picked: rows.take(pa.array(picked)),
+    )
+
+
+def _links_between_components(shingle_words: int, similarity: float):
+    """A function for mapInArrow: links between components, found on full sets.
+
+    Every pair worth comparing is judged unless links found in the same meeting
+    have joined the two components already.
+    """
+    pairs = _pairs_of_meeting(similarity)
+    share = Fraction(str(similarity))
+
+    def links(rows: pa.Table) -> np.ndarray:
+        parts = _components(rows)
+        matches, i, j = pairs(rows, parts)
         used = np.unique(np.r_[i, j])
         sets = dict(zip(used.tolist(), shingle_sets(rows.column("text").take(pa.array(used)), shingle_words)))
-        links = []
+        found = []
         for at in np.argsort(-matches, kind="stable"):
             x, y = int(i[at]), int(j[at])
             if parts[x] != parts[y] and _similar(sets[x], sets[y], share):
                 parts[parts == parts[y]] = parts[x]
-                links.append((x, y))
-        return links
+                found.append((x, y))
+        return np.array(found, dtype=np.int64).reshape(-1, 2)
 
-    def links(rows: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
-        found = [(s + x, s + y) for s, e in zip(starts[:-1].tolist(), starts[1:].tolist()) for x, y in meeting(rows.slice(s, e - s))]
-        ids = rows.column("id").combine_chunks()
-        sides = np.array(found, dtype=np.int64).reshape(-1, 2)
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(sides[:, 0])), ids.take(pa.array(sides[:, 1]))], ["a", "b"])
+    def ends(rows: pa.Table, picked: np.ndarray) -> pa.Table:
+        ids = rows.column("id")
+        return pa.table({"a": ids.take(pa.array(picked[:, 0])), "b": ids.take(pa.array(picked[:, 1]))})
 
-    def run(batches):
-        rows = None
-        for batch in batches:
-            new = pa.Table.from_batches([batch])
-            rows = pa.concat_tables([rows, new]) if rows else new
-            keys = np.stack([rows.column(c).to_numpy() for c in ("bucket", "low", "high")])
-            starts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)][: keys.shape[1]])
-            if len(starts) > 1:  # the last meeting may go on in the next batch
-                yield links(rows, starts)
-                rows = rows.slice(starts[-1])
-        if rows:
-            yield links(rows, np.array([0, len(rows)]))
-
-    return run
+    return _each_meeting(links, ends)
 
 
 def _similar_pairs(shingle_words: int, similarity: float):
@@ -195,19 +234,29 @@ def _open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     sizes = placed.groupBy("bucket").agg(
         F.count("*").alias("members"), F.min("component").alias("first"), F.max("component").alias("last")
     )
-    return placed.join(sizes.where("first < last").select("bucket", "members"), "bucket")
+    # Stored first, so that the join shuffles both sides and a large bucket can be split.
+    return placed.join(written(sizes.where("first < last").select("bucket", "members"), "near-sizes"), "bucket")
+
+
+def _by_meeting(rows: DataFrame) -> DataFrame:
+    return rows.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
 
 
-def _meetings(members: DataFrame, compared: DataFrame) -> DataFrame:
-    """One row per member and block of its bucket that its own block meets, itself included."""
+def _meetings(members: DataFrame, compared: DataFrame, similarity: float) -> DataFrame:
+    """One row, with its text, per member and meeting in which it stands in a pair worth comparing.
+
+    The block of a member meets every block of its bucket, itself included.
+    Only signatures take part in all meetings; texts join those that are left.
+    """
     blocks = F.ceil(F.col("members") / BLOCK)
-    met = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return (
-        met.join(compared, "id")
-        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "band", "id", "component", "signature", "text")
-        .repartition("bucket", "low", "high")
-        .sortWithinPartitions("bucket", "low", "high")
+    met = (
+        members.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .join(compared.select("id", "signature"), "id")
+        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "band", "id", "component", "signature")
     )
+    near = written(_by_meeting(met).mapInArrow(_members_in_reach(similarity), met.schema), "near-meetings")
+    return _by_meeting(near.join(compared.select("id", "text"), "id"))
 
 
 def near_duplicate_groups(
@@ -271,7 +320,7 @@ def near_duplicate_groups(
     # Whoever shares a wider band shares a narrow one too.
     divided = written(_open_buckets(members.where(F.col("band") < HASHES // rows), roots), "near-members")
     links = written(
-        _meetings(divided, compared).mapInArrow(_links_between_components(shingle_words, similarity), f"a {id_type}, b {id_type}"), "near-links"
+        _meetings(divided, compared, similarity).mapInArrow(_links_between_components(shingle_words, similarity), f"a {id_type}, b {id_type}"), "near-links"
     )
     roots = component_roots(links.select(F.col("a").alias("u"), F.col("b").alias("v")).union(roots.select("node", "root")))
     grouped = written(
