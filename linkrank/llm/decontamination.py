@@ -1,8 +1,8 @@
 """Remove benchmark passages from training documents.
 
 The benchmark's word windows are hashed into one broadcast set.  Documents are
-scanned window by window against it, a hash hit is verified on the words
-themselves, and overlapping hits merge into spans.  Everything is a DataFrame
+scanned window by window against it, a second join verifies each hash hit on
+the words themselves, and overlapping hits merge into spans.  Everything is a DataFrame
 expression; a document's text never leaves the task that reads it.
 """
 
@@ -13,8 +13,10 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.storage import written
+
 WINDOW = 13  # words; a shorter benchmark item is a single window
-BROADCAST_WINDOWS = 2_000_000  # distinct benchmark windows up to which their set is broadcast
+BROADCAST_HASHES = 2_000_000  # distinct benchmark windows up to which their 8-byte hashes are broadcast
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"  # ASCII other than letters and digits
 
 
@@ -56,10 +58,11 @@ def contamination(
     * Repeated rows and null ids get a row each; other columns are ignored.
     * An empty benchmark leaves every document clean.
     """
-    windows = benchmark_windows(benchmark, item_col, item_text_col)
+    windows = written(benchmark_windows(benchmark, item_col, item_text_col), "benchmark-windows")
     widths = sorted(r["width"] for r in windows.select("width").distinct().collect()) or [WINDOW]
-    if windows.count() <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    hashes = windows.select(F.col("hash").alias("known")).distinct()
+    if hashes.count() <= BROADCAST_HASHES:
+        hashes = F.broadcast(hashes)
     scanned = (
         docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), words_of(F.col(text_col)).alias("words"))
         .withColumn("scanned", F.explode(F.array(*[F.lit(w) for w in widths])))
@@ -69,8 +72,9 @@ def contamination(
         .withColumn("probe", F.when(F.col("at") > 0, F.xxhash64("passage")).otherwise(F.xxhash64("row")))
     )
     hits = (
-        # Joined on the hash alone, so words are compared only where it hits.
-        scanned.join(windows, (F.col("probe") == F.col("hash")) & (F.col("at") > 0), "left")
+        scanned.join(hashes, (F.col("probe") == F.col("known")) & (F.col("at") > 0), "left")
+        .where("at = 0 or known is not null")
+        .join(windows, (F.col("known") == F.col("hash")), "left")
         .where("at = 0 or passage = window")
         .select("id", "row", "n_words", "items",
                 F.when(F.col("at") > 0, F.struct(F.col("at").alias("first"), F.expr("at + width - 1").alias("last"))).alias("hit"))
