@@ -114,7 +114,7 @@ def rank_parsed(
     carry = list(carry)
     if isinstance(iterations, str) and iterations not in carry:
         carry.append(iterations)
-    graph = prepare_graph(dump.edges(), dump.by, **graph_options)
+    graph = prepare_graph(dump.edges(), dump.by, mark_leading=on_step is None, **graph_options)
     if on_graph is not None:
         on_graph(graph)
     seeded = initial_ranks(dump, runs)

@@ -22,7 +22,7 @@ def rank_with_redirects(spark: SparkSession, tables_dir: str, dump: str = DEFAUL
     edges = cut_lineage(edges)
     linked = edges.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("in_links"))
     nodes = cut_lineage(titles.withColumn("in_links", F.lit(0)).unionByName(linked).groupBy("node").agg(F.max("in_links").alias("in_links")))
-    graph = prepare_graph(edges)
+    graph = prepare_graph(edges, mark_leading=True)
     start = nodes.select("node", F.lit(1.0 / max(nodes.count(), 1)).alias("rank"))
     ranks = iterate(graph, engine_state(graph, start), iterations, damping)
     release(graph)
@@ -50,7 +50,7 @@ def rank_around_topic(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_
     names = parsed.records.select("node").union(edges.select("dst")).withColumn("member", F.lit(0.0))
     nodes = names.unionByName(members).groupBy("node").agg(F.max("member").alias("member"))
     share = 1.0 / max(parsed.n_nodes().first()[0], 1)
-    graph = prepare_graph(edges)
+    graph = prepare_graph(edges, mark_leading=True)
     state = engine_state(graph, nodes.withColumn("rank", F.col("member") * share), carry=["member"])
     ranks = iterate(graph, state, iterations, damping, teleport_share="member")
     release(graph)
