@@ -48,6 +48,7 @@ from pyspark.sql import functions as F
 
 from linkrank import DEFAULT_DAMPING, DEFAULT_ITERATIONS
 from linkrank.operators.common import join_small
+from linkrank.operators.graph import as_names, as_numbers, number_names, numbered_edges
 from linkrank.session import cut_lineage
 
 # Fewest distinct targets of a source before its edges are split into buckets.
@@ -64,11 +65,9 @@ class RankGraph:
     """The constant part of an iterative rank job.
 
     ``edges``: ``by..., src, bucket, dst, mult`` (stored, partitioned on the
-join key); ``sources``: ``by..., node, out_degree, n_buckets`` for every
+    join key); ``sources``: ``by..., node, out_degree, n_buckets`` for every
     node with at least one out-link.  Edges of a marked graph also say in
     ``leads`` whether their target has out-links itself.
-: ``by..., node, out_degree, n_buckets`` for every
-    node with at least one out-link.
     """
 
     by: tuple[str, ...]
@@ -433,7 +432,6 @@ def iterate_state(
     iterations: int = DEFAULT_ITERATIONS,
     damping: float = DEFAULT_DAMPING,
     by: Sequence[str] = (),
-    on_step: Callable[[int, DataFrame], DataFrame | None] | None = None,
     **graph_options,
 ) -> DataFrame:
     """Steps from a typed state to the typed state after ``iterations`` steps.
@@ -447,11 +445,12 @@ def iterate_state(
     if iterations == 0:
         return state.select(*by, "node", "rank", "links")
     state = cut_lineage(state.select(*by, "node", "rank", "links"))
-    graph = graph_from_state(state, by, mark_leading=on_step is None and iterations > 1, **graph_options)
-    ranks = iterate(graph, engine_state(graph, state.select(*by, "node", "rank")), iterations, damping,
-                    on_step=on_step)
+    numbers = number_names(state.select(*by, F.explode(F.concat(F.array("node"), "links")).alias("node")), by)
+    graph = prepare_graph(numbered_edges(state, numbers, by), mark_leading=iterations > 1, **graph_options)
+    start = as_numbers(state.select(*by, "node", "rank"), numbers, by)
+    ranks = iterate(graph, engine_state(graph, start), iterations, damping)
     release(graph)
-    return attach_links(ranks, state, by)
+    return attach_links(as_names(ranks, numbers), state, by)
 
 
 def rank_step(state: DataFrame, damping: float = DEFAULT_DAMPING, by: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,8 @@ checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,12 +152,12 @@ def rank_trace(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_DUMP,
                iterations: int = DEFAULT_ITERATIONS, damping: float = DEFAULT_DAMPING) -> DataFrame:
     """Every node's rank after each step 0..iterations: ``step, node, rank``."""
     states: list[DataFrame] = []
-    run = rank_parsed(parsed_dump(spark, tables_dir, dump), iterations, damping,
+    run = rank_parsed(parsed_dump(spark, tables_dir, dump), iterations, damping, named_steps=False,
                       on_step=lambda k, s: states.append(s.select(F.lit(k).alias("step"), "node", "rank")))
     trace = run.initial.select(F.lit(0).alias("step"), "node", "rank")
-    for s in states:
-        trace = trace.unionByName(s)
-    return trace
+    if not states:
+        return trace
+    return trace.unionByName(graph_ops.as_names(reduce(DataFrame.unionByName, states), run.numbers))
 
 
 def _step_delta(k: int, after: DataFrame) -> DataFrame:
@@ -176,7 +178,8 @@ def rank_step_deltas(spark: SparkSession, tables_dir: str, dump: str = DEFAULT_D
     def record(k: int, new: DataFrame) -> None:
         deltas.append(_step_delta(k, new))
 
-    rank_parsed(parsed_dump(spark, tables_dir, dump), iterations, damping, on_step=record, track_change=True)
+    rank_parsed(parsed_dump(spark, tables_dir, dump), iterations, damping, on_step=record, track_change=True,
+                named_steps=False)
     out = deltas[0]
     for d in deltas[1:]:
         out = out.unionByName(d)

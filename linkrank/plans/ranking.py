@@ -2,7 +2,8 @@
 
 ``rank_lines`` parses the lines once (the parsed names are stored, so the
 dump text is scanned a single time), counts the distinct names ``N`` exactly,
-seeds every titled page with ``1/N``, stores the graph and runs the steps.
+seeds every titled page with ``1/N``, stores the graph and runs the steps.  The
+steps work on numbers that stand for the names, so no step moves a name.
 """
 
 from __future__ import annotations
@@ -16,8 +17,13 @@ from pyspark.sql import functions as F
 from linkrank import DEFAULT_DAMPING, DEFAULT_ITERATIONS
 from linkrank.operators.common import join_small
 from linkrank.operators.graph import (
+    as_names,
+    as_numbers,
     count_nodes,
+    distinct_nodes,
     extract_edges,
+    number_names,
+    numbered_edges,
     parse_lines,
     records_from_parsed,
     titled_pages,
@@ -67,21 +73,29 @@ def parse_dump(lines: DataFrame, by: Sequence[str] = (), stored: bool = True) ->
 
 @dataclass(frozen=True)
 class RankRun:
+    """A ranking with the states before and after its steps.
+
+    ``numbers`` (``by..., node, id``) tells which names the numbers in
+    ``graph`` stand for.
+    """
+
     dump: ParsedDump
     graph: RankGraph
+    numbers: DataFrame
     initial: DataFrame
     final: DataFrame
 
 
-def initial_ranks(dump: ParsedDump, runs: DataFrame | None = None) -> DataFrame:
+def initial_ranks(dump: ParsedDump, runs: DataFrame | None = None, n_nodes: DataFrame | None = None) -> DataFrame:
     """``by..., node, rank = 1/N`` for every titled page (``runs`` adds run columns)."""
     by = list(dump.by)
     pages = titled_pages(dump.records, by)
+    n_nodes = dump.n_nodes() if n_nodes is None else n_nodes
     if by:
         # one row per group, stored so the size check and the join share it
-        seeded = join_small(pages, cut_lineage(dump.n_nodes()), by)
+        seeded = join_small(pages, cut_lineage(n_nodes), by)
     else:
-        n = dump.n_nodes().first()[0]
+        n = n_nodes.first()[0]
         seeded = pages.withColumn("n_nodes", F.lit(n).cast("long"))
     seeded = seeded.select(*by, "node", F.try_divide(F.lit(1.0), F.col("n_nodes")).alias("rank"))
     if runs is not None:
@@ -96,10 +110,11 @@ def rank_parsed(
     runs: DataFrame | None = None,
     keys: Sequence[str] = (),
     carry: Sequence[str] = (),
-    on_step: Callable[[int, DataFrame], DataFrame | None] | None = None,
+    on_step: Callable[[int, DataFrame], None] | None = None,
     until: Callable[[int, DataFrame, DataFrame], bool] | None = None,
     track_change: bool = False,
     on_graph: Callable[[RankGraph], None] | None = None,
+    named_steps: bool = True,
     **graph_options,
 ) -> RankRun:
     """Run the steps on a parsed dump.
@@ -107,23 +122,31 @@ def rank_parsed(
     ``runs`` (one row per run: ``by..., keys..., carry...``) ranks the same
     graph several times with per-run parameters, for example a per-run
     ``damping`` and ``iterations`` named by those arguments.  ``on_graph``
-    sees the stored graph while its edges are held.
+    sees the stored graph while its edges are held; its nodes are numbers.
+    ``on_step`` sees every state, with numbers for nodes unless ``named_steps``.
     """
     check_damping(damping)
     check_iterations(iterations)
     carry = list(carry)
     if isinstance(iterations, str) and iterations not in carry:
         carry.append(iterations)
-    graph = prepare_graph(dump.edges(), dump.by, mark_leading=on_step is None, **graph_options)
+    by = list(dump.by)
+    numbers = number_names(distinct_nodes(dump.parsed, by), by)
+    graph = prepare_graph(numbered_edges(dump.records, numbers, by), mark_leading=on_step is None, **graph_options)
     if on_graph is not None:
         on_graph(graph)
-    seeded = initial_ranks(dump, runs)
+    counted = numbers.groupBy(*by).agg(F.count(F.lit(1)).alias("n_nodes"))
+    seeded = as_numbers(initial_ranks(dump, runs, counted), numbers, by)
     initial = cut_lineage(engine_state(graph, seeded, carry=carry, keys=keys))
-    final = iterate(graph, initial, iterations, damping, carry=carry, on_step=on_step, until=until, keys=keys,
+    seen = on_step
+    if on_step is not None and named_steps:
+        def seen(k: int, new: DataFrame) -> None:
+            on_step(k, as_names(new, numbers))
+    final = iterate(graph, initial, iterations, damping, carry=carry, on_step=seen, until=until, keys=keys,
                     track_change=track_change, stored=True)
     # The final state is stored, so the held edges are no longer needed.
     release(graph)
-    return RankRun(dump=dump, graph=graph, initial=initial, final=final)
+    return RankRun(dump=dump, graph=graph, numbers=numbers, initial=as_names(initial, numbers), final=as_names(final, numbers))
 
 
 def rank_lines(

@@ -8,12 +8,13 @@ the dump's stored graph and keep separate rank states.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank import DEFAULT_DAMPING, DEFAULT_ITERATIONS
 from linkrank.functions import legacy as legacy_fmt
 from linkrank.operators.common import join_small
+from linkrank.operators.graph import as_names
 from linkrank.operators.loading import input_of_runs
 from linkrank.operators.order import sort_ranks
 from linkrank.operators.rank import RankGraph, engine_state, graph_from_state, iterate, release
@@ -86,13 +87,16 @@ def dump_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def measure(graph: RankGraph) -> None:
         mult = F.col("mult")
-        found.append(cut_lineage(graph.edges.groupBy("dump_name").agg(
+        found.append(cut_lineage(graph.edges.groupBy(F.col("src").alias("node")).agg(
             F.sum(mult).alias("edges"),
             F.count(F.lit(1)).alias("distinct_edges"),
             F.sum(F.when(F.col("src") == F.col("dst"), mult).otherwise(0)).cast("long").alias("self_links"),
         )))
 
     run = rank_parsed(dumps, on_graph=measure)
+    links = as_names(found[0], run.numbers).groupBy("dump_name").agg(
+        *[F.sum(c).alias(c) for c in ("edges", "distinct_edges", "self_links")]
+    )
     pages = run.initial.groupBy("dump_name").agg(F.count(F.lit(1)).alias("titled_pages"))
     shape = run.final.groupBy("dump_name").agg(
         F.count(F.lit(1)).alias("ranked_nodes"),
@@ -104,7 +108,7 @@ def dump_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         lines.join(dumps.n_nodes(), "dump_name", "left")
         .join(pages, "dump_name", "left")
         .join(shape, "dump_name", "left")
-        .join(found[0], "dump_name", "left")
+        .join(links, "dump_name", "left")
     )
     zero = F.lit(0).cast("long")
     return out.select(
@@ -148,29 +152,32 @@ def rank_queued_runs(spark: SparkSession, tables_dir: str, output: str | None =
 
     Returns ``run_id, position, node, rank``; ``top_k`` keeps positions up to
     it.  Each run's ranking is also written as its own folder
-    ``<output>/run_id=<id>/`` (Parquet, ``position, node, rank``).
+    ``<output>/run_id=<id>/`` (Parquet, ``position, node, rank``).  Runs that
+    differ only in ``top_k`` share one ranking, named after the first of them.
     """
-    runs = _runs(spark, tables_dir, "queued").select(
-        "run_id", "dump_name", "damping", "iterations", "top_k"
-    )
+    alike = Window.partitionBy("dump_name", "damping", "iterations")
+    runs = cut_lineage(_runs(spark, tables_dir, "queued").select(
+        "run_id", "dump_name", "damping", "iterations", "top_k", F.min("run_id").over(alike).alias("ranking")
+    ))
     lines = _lines_of_dumps(loaded_lines(spark, tables_dir), runs.select("dump_name").distinct())
     parsed = parse_dump(lines.select("dump_name", "line_id", "value"), DUMP)
     run = rank_parsed(
         parsed,
         iterations="iterations",
         damping="damping",
-        runs=runs.select("run_id", "dump_name", "damping", "iterations"),
-        keys=["run_id"],
+        runs=runs.select("ranking", "dump_name", "damping", "iterations").distinct(),
+        keys=["ranking"],
         carry=["damping"],
     )
-    ranking = _positions_per_run(run.final, runs)
+    ranking = _positions_per_run(run.final, runs, "ranking")
     ranking.write.mode("errorifexists").partitionBy("run_id").parquet(output or scratch_path(spark, "run-rankings"))
     return ranking
 
 
-def _positions_per_run(final: DataFrame, runs: DataFrame) -> DataFrame:
-    ranking = sort_ranks(final.select("run_id", "node", "rank"), by=["run_id"])
-    limited = join_small(ranking, runs.select("run_id", "top_k"), ["run_id"])
+def _positions_per_run(final: DataFrame, runs: DataFrame, state: str = "run_id") -> DataFrame:
+    """Every run's ranking up to its ``top_k``; column ``state`` says which rows of ``final`` are a run's."""
+    ranking = sort_ranks(final.select(state, "node", "rank"), by=[state])
+    limited = join_small(ranking, runs.select(*{state, "run_id"}, "top_k"), [state])
     return limited.where(F.col("top_k").isNull() | (F.col("position") <= F.col("top_k"))).select(
         "run_id", "position", "node", "rank"
     )
