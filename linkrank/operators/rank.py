@@ -113,45 +113,43 @@ def prepare_graph(
     :func:`iterate` leave the others to the last step.
     """
     by = tuple(by)
-    spark = edges.sparkSession
-    # Held only while the graph is built; its input is already stored.
-    weighted = edges.groupBy(*by, "src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    distinct_edges = weighted.count()
-    stats = cut_lineage(weighted.groupBy(*by, "src").agg(
-        F.sum("mult").alias("out_degree"), F.count(F.lit(1)).alias("targets")
-    ))
-    split = cut_lineage(split_sources(stats, min_split_targets).select(*by, "src", "n_buckets"))
+    degrees = cut_lineage(edges.groupBy(*by, "src").agg(F.count(F.lit(1)).alias("out_degree")))
+    # A source has no more distinct targets than links, so those of most sources need no count.
+    wide = cut_lineage(degrees.where(F.col("out_degree") > min_split_targets).select(*by, "src"))
+    targets = join_small(edges, wide, [*by, "src"], "left_semi").distinct().groupBy(*by, "src").agg(F.count(F.lit(1)).alias("targets"))
+    split = wide.withColumn("n_buckets", F.lit(1))
+    if not wide.isEmpty():
+        split = cut_lineage(split_sources(targets, min_split_targets).select(*by, "src", "n_buckets"))
     bucket = F.when(F.col("n_buckets").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64("dst"), F.col("n_buckets")).cast("int")
     )
     # One partition per core of the cluster, and enough that each holds at
     # most EDGES_PER_PARTITION edges.
     parts = num_partitions or max(
-        spark.sparkContext.defaultParallelism, math.ceil(distinct_edges / EDGES_PER_PARTITION)
+        edges.sparkSession.sparkContext.defaultParallelism,
+        math.ceil((degrees.agg(F.sum("out_degree")).first()[0] or 0) / EDGES_PER_PARTITION),
     )
     marks = []
-    links = weighted
     if mark_leading:
-        leading = stats.select(*by, F.col("src").alias("dst"), F.lit(True).alias("leads"))
-        links = weighted.join(leading, [*by, "dst"], "left")
+        leading = degrees.select(*by, F.col("src").alias("dst"), F.lit(True).alias("leads"))
+        edges = edges.join(leading, [*by, "dst"], "left")
         marks = [F.col("leads").isNotNull().alias("leads")]
-    salted = (
-        join_small(links, split, [*by, "src"], "left")
-        .select(*by, "src", bucket.alias("bucket"), "dst", "mult", *marks)
+    # Repeated links meet in the partition that the steps need them in.
+    placed = (
+        join_small(edges, split, [*by, "src"], "left")
+        .select(*by, "src", bucket.alias("bucket"), "dst", *marks)
         .repartition(parts, *by, "src", "bucket")
+        .groupBy(*by, "src", "bucket", "dst", *(["leads"] if marks else []))
+        .agg(F.count(F.lit(1)).alias("mult"))
         .sortWithinPartitions(*by, "src", "bucket")
     )
-    sources = join_small(stats, split, [*by, "src"], "left").select(
+    sources = join_small(degrees, split, [*by, "src"], "left").select(
         *by,
         F.col("src").alias("node"),
         F.col("out_degree"),
         F.coalesce(F.col("n_buckets"), F.lit(1)).alias("n_buckets"),
     )
-    graph = RankGraph(by=by, edges=_keep_partitioned(salted), sources=cut_lineage(sources))
-    weighted.unpersist()
-    return graph
+    return RankGraph(by=by, edges=_keep_partitioned(placed), sources=cut_lineage(sources))
 
 
 def _keep_partitioned(edges: DataFrame) -> DataFrame:
@@ -446,8 +444,8 @@ def iterate_state(
         return state.select(*by, "node", "rank", "links")
     state = cut_lineage(state.select(*by, "node", "rank", "links"))
     numbers = number_names(state.select(*by, F.explode(F.concat(F.array("node"), "links")).alias("node")), by)
-    graph = prepare_graph(numbered_edges(state, numbers, by), mark_leading=iterations > 1, **graph_options)
-    start = as_numbers(state.select(*by, "node", "rank"), numbers, by)
+    graph = prepare_graph(numbered_edges(state, numbers), mark_leading=iterations > 1, **graph_options)
+    start = as_numbers(state.select(*by, "node", "rank"), numbers)
     ranks = iterate(graph, engine_state(graph, start), iterations, damping)
     release(graph)
     return attach_links(as_names(ranks, numbers), state, by)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from linkrank import DEFAULT_DAMPING, DEFAULT_ITERATIONS
 from linkrank.operators.common import join_small
 from linkrank.operators.graph import (
+    NameNumbers,
     as_names,
     as_numbers,
     count_nodes,
@@ -26,6 +27,7 @@ from linkrank.operators.graph import (
     numbered_edges,
     parse_lines,
     records_from_parsed,
+    store_parsed,
     titled_pages,
 )
 from linkrank.operators.order import sort_ranks
@@ -65,9 +67,7 @@ def parse_dump(lines: DataFrame, by: Sequence[str] = (), stored: bool = True) ->
     The result is stored for jobs that read it more than once.
     """
     by = tuple(by)
-    parsed = parse_lines(lines, by, dedupe=True)
-    if stored:
-        parsed = cut_lineage(parsed)
+    parsed = store_parsed(lines, by) if stored else parse_lines(lines, by, dedupe=True)
     return ParsedDump(by=by, parsed=parsed, records=records_from_parsed(parsed, by))
 
 
@@ -75,13 +75,12 @@ def parse_dump(lines: DataFrame, by: Sequence[str] = (), stored: bool = True) ->
 class RankRun:
     """A ranking with the states before and after its steps.
 
-    ``numbers`` (``by..., node, id``) tells which names the numbers in
-    ``graph`` stand for.
+    ``numbers`` tells which names the numbers in ``graph`` stand for.
     """
 
     dump: ParsedDump
     graph: RankGraph
-    numbers: DataFrame
+    numbers: NameNumbers
     initial: DataFrame
     final: DataFrame
 
@@ -132,11 +131,11 @@ def rank_parsed(
         carry.append(iterations)
     by = list(dump.by)
     numbers = number_names(distinct_nodes(dump.parsed, by), by)
-    graph = prepare_graph(numbered_edges(dump.records, numbers, by), mark_leading=on_step is None, **graph_options)
+    graph = prepare_graph(numbered_edges(dump.records, numbers), mark_leading=on_step is None, **graph_options)
     if on_graph is not None:
         on_graph(graph)
-    counted = numbers.groupBy(*by).agg(F.count(F.lit(1)).alias("n_nodes"))
-    seeded = as_numbers(initial_ranks(dump, runs, counted), numbers, by)
+    counted = numbers.names.groupBy(*by).agg(F.count(F.lit(1)).alias("n_nodes"))
+    seeded = as_numbers(initial_ranks(dump, runs, counted), numbers)
     initial = cut_lineage(engine_state(graph, seeded, carry=carry, keys=keys))
     seen = on_step
     if on_step is not None and named_steps:
