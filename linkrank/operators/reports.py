@@ -7,15 +7,20 @@ links are reduced map-side instead of piling up in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.extract import TITLE_PATTERN, line_links
-from linkrank.operators.graph import extract_edges
+from linkrank.operators.graph import extract_edges, number_names
 from linkrank.session import cut_lineage
 
+# Most names that one task tells apart when it counts distinct ones.
+NAMES_PER_TASK = 2_000_000
+
 
 def top_k(df: DataFrame, k: int, order_by: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows in ``order_by`` with a 1-based ``position``.
@@ -214,24 +219,36 @@ def link_totals(edges: DataFrame) -> DataFrame:
     namespace, load_day, all_dumps, all_namespaces, all_days, links, pages,
     targets``.  A flag is true where its column is totalled over, so that a
     missing namespace or load day stays a group of its own.  Pages and targets
-    are distinct names; each is counted on rows reduced to those names.
+    are distinct names, counted as numbers over enough tasks that none holds
+    more than about NAMES_PER_TASK of them.
     """
     keys = {"dump_name": "all_dumps", "namespace": "all_namespaces", "load_day": "all_days"}
     colon = F.instr("dst", ":")
     day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int"))  # in UTC, whatever the session's zone
+    numbers = number_names(edges.select(F.explode(F.array("src", "dst")).alias("node")))
     links = cut_lineage(edges.select(
-        "dump_name", F.when(colon > 0, F.left("dst", colon - 1)).alias("namespace"), day.alias("load_day"), "src", "dst"
+        "dump_name", F.when(colon > 0, F.left("dst", colon - 1)).alias("namespace"), day.alias("load_day"),
+        numbers.of("src").alias("src"), numbers.of("dst").alias("dst"),
     ).groupBy(*keys, "src", "dst").agg(F.count(F.lit(1)).alias("n")))
     zero = F.lit(0).cast("long")
+    levels = F.array(*[
+        F.struct(*[F.when(F.lit(not total), F.col(key)).alias(key) for key, total in zip(keys, totalled)],
+                 *[F.lit(total).alias(flag) for flag, total in zip(keys.values(), totalled)])
+        for totalled in product((False, True), repeat=len(keys))
+    ])
+    tasks = math.ceil(links.count() * 2 ** len(keys) / NAMES_PER_TASK) or 1
+
+    def measured(rows: DataFrame, measure: str) -> DataFrame:
+        return rows.select(*keys, *keys.values(), *[F.col("value").alias(m) if m == measure else zero.alias(m) for m in ("links", "pages", "targets")])
 
-    def totals(rows: DataFrame, measure: str, value: Column) -> DataFrame:
-        flags = [(F.grouping(key) == 1).alias(flag) for key, flag in keys.items()]
-        counted = rows.cube(*keys).agg(*flags, value.cast("long").alias("value"))
-        return counted.select(*keys, *keys.values(), *[F.col("value").alias(m) if m == measure else zero.alias(m) for m in ("links", "pages", "targets")])
+    def distinct_names(end: str) -> DataFrame:
+        named = links.select(*keys, end).distinct().select(F.explode(levels).alias("level"), end).select("level.*", end)
+        return named.repartition(tasks, *named.columns).distinct().groupBy(*keys, *keys.values()).agg(F.count(F.lit(1)).alias("value"))
 
+    flags = [(F.grouping(key) == 1).alias(flag) for key, flag in keys.items()]
     parts = (
-        totals(links, "links", F.sum("n"))
-        .unionByName(totals(links.select(*keys, "src").distinct(), "pages", F.count_distinct("src")))
-        .unionByName(totals(links.select(*keys, "dst").distinct(), "targets", F.count_distinct("dst")))
+        measured(links.cube(*keys).agg(*flags, F.sum("n").alias("value")), "links")
+        .unionByName(measured(distinct_names("src"), "pages"))
+        .unionByName(measured(distinct_names("dst"), "targets"))
     )
     return parts.groupBy(*keys, *keys.values()).agg(*[F.sum(m).alias(m) for m in ("links", "pages", "targets")])
