@@ -10,6 +10,7 @@ import re
 import sys
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -101,6 +102,19 @@ def test_near_duplicates_of_a_family_larger_than_a_block(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == linked_groups(family, 3, 85)
 
 
+def test_linked_members_of_a_large_bucket_do_not_meet_again(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    bands = spark.createDataFrame([(i, 0, 7) for i in range(60)], "id long, band int, bucket long")
+    roots = spark.createDataFrame([(i, 0) for i in range(1, 54)], "node long, root long")
+    rows = near_duplicates._blocks_met(near_duplicates._open_buckets(bands, roots)).collect()
+    pairs = Counter()
+    for meeting in {(r.low, r.high) for r in rows}:
+        low, high = ([r.id for r in rows if (r.low, r.high) == meeting and r.block == side] for side in meeting)
+        pairs.update({frozenset((a, b)) for a in low for b in high if a != b})
+    assert {frozenset((a, b)) for a in range(60) for b in range(54, 60) if a != b} == set(pairs)
+    assert set(pairs.values()) == {1}
+
+
 def test_near_duplicates_joined_by_one_pair_among_near_misses(spark):
     families = []
     for f in range(6):
