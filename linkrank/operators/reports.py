Shuffle each name once for all link totals

Symptom: link_count_totals shuffled 348 MB for 64 MB of input read.
Evidence: every distinct page and target was copied for each of the eight totals before the shuffle that removes repeats; that shuffle alone wrote 171 MB for targets and 39 MB for pages. Another 59 MB went into counting links page by page, which no total needs.
Fix: count links by name, dump, namespace and load day, bring all rows of a name into one task, and work out the name's part in every total there. The number of tasks follows the number of names.
Effect: at 1 GB of input CPU 1112 -> 804 s, shuffle 4.28 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.87 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 504 -> 236 MB; at 6 GB of input CPU 4570 -> 2878 s, shuffle 25.90 -> 5.56 GB, spill 12.52 -> 0.00 GB, read 8.01 -> 5.26 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 1040 -> 476 MB; with hot keys, at 1 GB of input CPU 966 -> 724 s, shuffle 4.28 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.87 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 504 -> 236 MB.

@@ -19,7 +19,7 @@ from linkrank.operators.graph import extract_edges, number_names
 from linkrank.session import cut_lineage
 
 # Most names that one task tells apart when it counts distinct ones.
-NAMES_PER_TASK = 2_000_000
+NAMES_PER_TASK = 250_000
 
 
 def top_k(df: DataFrame, k: int, order_by: Sequence[Column]) -> DataFrame:
@@ -220,35 +220,33 @@ def link_totals(edges: DataFrame) -> DataFrame:
     targets``.  A flag is true where its column is totalled over, so that a
     missing namespace or load day stays a group of its own.  Pages and targets
     are distinct names, counted as numbers over enough tasks that none holds
-    more than about NAMES_PER_TASK of them.
+    more than about NAMES_PER_TASK of either.
+
+    All that is known of a name meets in one task, which works out the name's
+    part in every total, so no row is moved once for each total.
     """
     keys = {"dump_name": "all_dumps", "namespace": "all_namespaces", "load_day": "all_days"}
     colon = F.instr("dst", ":")
     day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int"))  # in UTC, whatever the session's zone
     numbers = number_names(edges.select(F.explode(F.array("src", "dst")).alias("node")))
-    links = cut_lineage(edges.select(
-        "dump_name", F.when(colon > 0, F.left("dst", colon - 1)).alias("namespace"), day.alias("load_day"),
-        numbers.of("src").alias("src"), numbers.of("dst").alias("dst"),
-    ).groupBy(*keys, "src", "dst").agg(F.count(F.lit(1)).alias("n")))
-    zero = F.lit(0).cast("long")
+    ends = F.array(*[F.struct(F.lit(end == "dst").alias("is_target"), numbers.of(end).alias("name")) for end in ("src", "dst")])
+    named = cut_lineage(edges.select(
+        "dump_name", F.when(colon > 0, F.left("dst", colon - 1)).alias("namespace"), day.alias("load_day"), F.inline(ends),
+    ).groupBy(*keys, "is_target", "name").agg(F.count(F.lit(1)).alias("n")))
     levels = F.array(*[
         F.struct(*[F.when(F.lit(not total), F.col(key)).alias(key) for key, total in zip(keys, totalled)],
                  *[F.lit(total).alias(flag) for flag, total in zip(keys.values(), totalled)])
         for totalled in product((False, True), repeat=len(keys))
     ])
-    tasks = math.ceil(links.count() * 2 ** len(keys) / NAMES_PER_TASK) or 1
-
-    def measured(rows: DataFrame, measure: str) -> DataFrame:
-        return rows.select(*keys, *keys.values(), *[F.col("value").alias(m) if m == measure else zero.alias(m) for m in ("links", "pages", "targets")])
-
-    def distinct_names(end: str) -> DataFrame:
-        named = links.select(*keys, end).distinct().select(F.explode(levels).alias("level"), end).select("level.*", end)
-        return named.repartition(tasks, *named.columns).distinct().groupBy(*keys, *keys.values()).agg(F.count(F.lit(1)).alias("value"))
-
-    flags = [(F.grouping(key) == 1).alias(flag) for key, flag in keys.items()]
-    parts = (
-        measured(links.cube(*keys).agg(*flags, F.sum("n").alias("value")), "links")
-        .unionByName(measured(distinct_names("src"), "pages"))
-        .unionByName(measured(distinct_names("dst"), "targets"))
+    most = named.groupBy("is_target").count().agg(F.max("count")).first()[0] or 0
+    tasks = math.ceil(most * 2 ** len(keys) / NAMES_PER_TASK) or 1
+    totals = [*keys, *keys.values()]
+    names = (
+        named.repartition(tasks, "is_target", "name").select(F.inline(levels), "is_target", "name", "n")
+        .groupBy(*totals, "is_target", "name").agg(F.sum("n").alias("n"))
+    )
+    return names.groupBy(*totals).agg(
+        F.sum(F.when(F.col("is_target"), F.col("n"))).alias("links"),
+        F.count_if(~F.col("is_target")).alias("pages"),
+        F.count_if("is_target").alias("targets"),
     )
-    return parts.groupBy(*keys, *keys.values()).agg(*[F.sum(m).alias(m) for m in ("links", "pages", "targets")])

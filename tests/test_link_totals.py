@@ -27,3 +27,24 @@ def test_tasks_grow_with_the_names_to_count(spark, monkeypatch):
 def test_no_links_give_no_totals(spark):
     edges = spark.createDataFrame([], "dump_name string, loaded_at timestamp, src string, dst string")
     assert reports.link_totals(edges).where("not all_dumps").collect() == []
+    assert reports.link_totals(edges).collect() == []
+
+
+def test_names_move_once_for_all_totals(spark):
+    edges = spark.createDataFrame([("a", None, "A", "B")], "dump_name string, loaded_at timestamp, src string, dst string")
+    below = plan_text(reports.link_totals(edges)).split("REPARTITION_BY_NUM")[1:]
+    assert len(below) == 1 and "Generate" not in below[0]
+
+
+def test_missing_names_and_dumps_are_counted(spark):
+    rows = [(None, None, "A", "X:1"), ("a", None, None, "X:1"), ("a", None, None, None), ("a", None, "A", None), ("a", None, "A", None)]
+    edges = spark.createDataFrame(rows, "dump_name string, loaded_at timestamp, src string, dst string")
+    got = {
+        (r["dump_name"], r["namespace"], r["all_dumps"], r["all_namespaces"]): (r["links"], r["pages"], r["targets"])
+        for r in reports.link_totals(edges).where("all_days").collect()
+    }
+    assert got == {
+        (None, "X", False, False): (1, 1, 1), ("a", "X", False, False): (1, 1, 1), ("a", None, False, False): (3, 2, 1),
+        (None, None, False, True): (1, 1, 1), ("a", None, False, True): (4, 2, 2),
+        (None, "X", True, False): (2, 2, 1), (None, None, True, False): (3, 2, 1), (None, None, True, True): (5, 2, 2),
+    }
