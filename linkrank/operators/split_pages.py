@@ -30,23 +30,25 @@ def join_split_pages(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``reason``.
 
     Only lines that continue a page look up where it starts; the numbering
-    moves line numbers and ids, never text.
+    moves line numbers and ids, never text.  Pages and other lines come out of
+    one stored grouping, in which a line before the first page stands alone.
     """
     starts = F.col("value").rlike(PAGE_START)
     keys = lines.select(*FILE, "line_no", "line_id", F.when(starts, F.col("line_id")).alias("start"))
     continued = running(keys, ["line_no", "line_id"], FILE, lasts={"page": "start"}).where("start is null")
-    later = lines.where(~starts).join(continued.select("line_id", "page"), "line_id")
-    whole = lines.where(starts).withColumn("page", F.col("line_id")).unionByName(later)
+    later = lines.where(~starts).join(continued.select("line_id", "page"), "line_id").withColumns(
+        {"early": F.col("page").isNull(), "page": F.coalesce("page", "line_id")}
+    )
+    whole = lines.where(starts).withColumns({"early": F.lit(False), "page": F.col("line_id")}).unionByName(later)
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line_id", "value"))).alias("parts")
-    joined = whole.where("page is not null").groupBy("page", *FILE).agg(parts)
+    joined = whole.where("page is not null").groupBy("page", "early", *FILE).agg(parts)
+    # Joined again when read, so that no text is stored twice.
     value = F.array_join(F.transform("parts", lambda part: part["value"]), " ")
-    joined = cut_lineage(joined.withColumn("value", value).withColumn("titled", has_title("value")))
+    joined = cut_lineage(joined.withColumn("titled", has_title(value)))
     pages = joined.where("titled").select(
         F.col("page").alias("line_id"), *FILE, F.col("parts")[0]["line_no"].alias("line_no"),
-        F.size("parts").cast("long").alias("lines"), "value",
-    )
-    untitled = joined.where("not titled").select(*FILE, F.explode("parts").alias("part")).select(
-        "part.line_id", *FILE, "part.line_no", "part.value", F.lit("page without a title").alias("reason")
+        F.size("parts").cast("long").alias("lines"), value.alias("value"),
     )
-    before = later.where("page is null").select("line_id", *FILE, "line_no", "value", F.lit("before the first page").alias("reason"))
-    return pages, before.unionByName(untitled)
+    reason = F.when(F.col("early"), "before the first page").otherwise("page without a title").alias("reason")
+    rest = joined.where("not titled").select(*FILE, F.explode("parts").alias("part"), reason)
+    return pages, rest.select("part.line_id", *FILE, "part.line_no", "part.value", "reason")

@@ -19,6 +19,7 @@ from linkrank.operators.reports import link_totals
 from linkrank.operators.split_pages import join_split_pages
 from linkrank.plans import dump_jobs, topic_jobs
 from linkrank.plans.ranking import rank_lines
+from tests.test_plans import plan_text
 
 LINE = "line_id long, dump_name string, file_name string, line_no long, value string"
 
@@ -112,6 +113,23 @@ def test_pages_run_on_over_partitions_and_every_line_is_placed(spark):
     assert ranks == {"Long", "Cut off", "A"} | {f"L{i}" for i in range(60)}
 
 
+def test_pageless_lines_come_from_the_stored_pages(spark):
+    rows = [(1, "d", "f", 1, "<title>A</title>"), (2, "d", "f", 2, "more")]
+    pages, rest = join_split_pages(spark.createDataFrame(rows, LINE))
+    for part in (pages, rest):
+        assert "Join" not in plan_text(part) and "Exchange" not in plan_text(part)
+
+
+def test_odd_lines_are_placed_as_any_other(spark):
+    rows = [(1, "d", "no page", 1, "a"), (2, "d", "no page", 2, ""), (3, "d", "no page", 2, "a"), (4, "d", None, 1, "<title>N</title>"),
+            (5, "d", None, 2, "lost"), (None, "d", "f", 1, "<title>No id</title>"), (6, "d", "f", 2, "b"), (7, "d", "f", 3, "<title>"), (8, "d", "f", 3, "</title>")]
+    pages, rest = join_split_pages(spark.createDataFrame(rows, LINE))
+    assert [(*r,) for r in pages.orderBy("line_id").collect()] == [(4, "d", None, 1, 1, "<title>N</title>"), (7, "d", "f", 3, 2, "<title> </title>")]
+    assert [(r["line_id"], r["value"], r["reason"]) for r in rest.orderBy("line_id").collect()] == [
+        (i, t, "before the first page") for i, t in ((1, "a"), (2, ""), (3, "a"), (6, "b"))]
+    assert all(part.isEmpty() for part in join_split_pages(spark.createDataFrame([], LINE)))
+
+
 def test_click_routes_and_reach(spark):
     names = [f"n{i}" for i in range(6)]
     edges = [("n0", "n2"), ("n0", "n1"), ("n0", "n1"), ("n2", "n3"), ("n1", "n3"), ("n3", "n0"), ("n3", "n3"), ("n4", "n0")]
